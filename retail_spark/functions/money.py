@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
-ONE_PERCENT = F.lit(Decimal("0.01"))
+ONE_PERCENT = Decimal("0.01")
 
 
 def exact_net_amount(quantity: Column, unit_price: Column, discount_pct: Column) -> Column:
     """quantity x unit_price x (1 - discount_pct / 100), unrounded DECIMAL."""
-    return quantity * unit_price * (F.lit(1) - discount_pct * ONE_PERCENT)
+    return quantity * unit_price * (F.lit(1) - discount_pct * F.lit(ONE_PERCENT))
 
 
 def net_amount(quantity: Column, unit_price: Column, discount_pct: Column) -> Column:

@@ -390,3 +390,318 @@ def store_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     customers = _clean(spark, tables_dir, "customers")
     products = _clean(spark, tables_dir, "products")
     return marts.daily_sales(marts.sales_lines(store_lines, store_orders, customers, products))
+
+
+# --- reference SQL (DuckDB, over the raw tables registered as views) ------
+#
+# Independent statements of what the jobs return, used by the test suite.
+# The DuckDB session must run in UTC.
+
+_CLEANED_CTES = (
+    "WITH customers AS ({c}), products AS ({p}), orders AS ({o}), order_lines AS ({i})".format(
+        c=clean.CLEAN_CUSTOMERS_SQL,
+        p=clean.CLEAN_PRODUCTS_SQL,
+        o=clean.CLEAN_ORDERS_SQL,
+        i=clean.CLEAN_ORDER_LINES_SQL,
+    )
+)
+_FACT_CTES = _CLEANED_CTES + ", sales_lines AS ({s})".format(
+    s=marts.SALES_LINES_SQL.format(
+        order_lines="order_lines", orders="orders", customers="customers", products="products"
+    )
+)
+
+CLEAN_CUSTOMERS_SQL = clean.CLEAN_CUSTOMERS_SQL
+CLEAN_PRODUCTS_SQL = clean.CLEAN_PRODUCTS_SQL
+CLEAN_ORDERS_SQL = clean.CLEAN_ORDERS_SQL
+CLEAN_ORDER_LINES_SQL = clean.CLEAN_ORDER_LINES_SQL
+
+SALES_LINES_SQL = _FACT_CTES + " SELECT * FROM sales_lines"
+DAILY_SALES_SQL = _FACT_CTES + marts.DAILY_SALES_SQL.format(sales_lines="sales_lines")
+PRODUCT_SALES_SQL = _FACT_CTES + marts.PRODUCT_SALES_SQL.format(sales_lines="sales_lines")
+CUSTOMER_SALES_SQL = _FACT_CTES + marts.CUSTOMER_SALES_SQL.format(sales_lines="sales_lines")
+
+INTEGRITY_CHECKS_SQL = _CLEANED_CTES + integrity.INTEGRITY_CHECKS_SQL.format(
+    customers="customers", products="products", orders="orders", order_lines="order_lines"
+)
+INTEGRITY_REPORT_SQL = (
+    _CLEANED_CTES
+    + ", checks AS ("
+    + integrity.INTEGRITY_CHECKS_SQL.format(
+        customers="customers", products="products", orders="orders", order_lines="order_lines"
+    )
+    + ") SELECT * FROM checks ORDER BY check_name"
+)
+
+
+def _single_check_sql(name: str) -> str:
+    return (
+        _CLEANED_CTES
+        + ", checks AS ("
+        + integrity.INTEGRITY_CHECKS_SQL.format(
+            customers="customers", products="products", orders="orders", order_lines="order_lines"
+        )
+        + f") SELECT * FROM checks WHERE check_name = '{name}'"
+    )
+
+
+DUPLICATE_CUSTOMER_KEYS_SQL = _single_check_sql("duplicate_customer_keys")
+DUPLICATE_PRODUCT_KEYS_SQL = _single_check_sql("duplicate_product_keys")
+DUPLICATE_ORDER_KEYS_SQL = _single_check_sql("duplicate_order_keys")
+DUPLICATE_ORDER_LINE_KEYS_SQL = _single_check_sql("duplicate_order_line_keys")
+ORDERS_WITHOUT_CUSTOMERS_SQL = _single_check_sql("orders_without_customers")
+LINES_WITHOUT_ORDERS_SQL = _single_check_sql("lines_without_orders")
+LINES_WITHOUT_PRODUCTS_SQL = _single_check_sql("lines_without_products")
+ORDERS_WITHOUT_LINES_SQL = _single_check_sql("orders_without_lines")
+ORDERS_BEFORE_CUSTOMER_CREATION_SQL = _single_check_sql("orders_before_customer_creation")
+
+RULE_VIOLATION_REPORT_SQL = _CLEANED_CTES + """
+SELECT 'customers' AS dataset, r.rule, r.n AS violation_count FROM (
+  SELECT unnest([
+    {'rule': 'valid_customer_id', 'n': count(*) FILTER (WHERE NOT coalesce(customer_id <> '', false))},
+    {'rule': 'valid_customer_name', 'n': count(*) FILTER (WHERE NOT coalesce(customer_name <> '', false))},
+    {'rule': 'valid_email', 'n': count(*) FILTER (WHERE NOT coalesce(email LIKE '%_@_%._%', false))},
+    {'rule': 'valid_country', 'n': count(*) FILTER (WHERE NOT coalesce(country_code IN ('NL','DE','BE','FR'), false))},
+    {'rule': 'valid_created_at', 'n': count(*) FILTER (WHERE created_at IS NULL)},
+    {'rule': 'valid_source_schema', 'n': 0}
+  ], recursive := true) FROM customers) r
+UNION ALL
+SELECT 'products', r.rule, r.n FROM (
+  SELECT unnest([
+    {'rule': 'valid_product_id', 'n': count(*) FILTER (WHERE NOT coalesce(product_id <> '', false))},
+    {'rule': 'valid_product_name', 'n': count(*) FILTER (WHERE NOT coalesce(product_name <> '', false))},
+    {'rule': 'valid_category', 'n': count(*) FILTER (WHERE NOT coalesce(category <> '', false))},
+    {'rule': 'valid_price', 'n': count(*) FILTER (WHERE NOT coalesce(list_price > 0, false))},
+    {'rule': 'valid_currency', 'n': count(*) FILTER (WHERE NOT coalesce(currency = 'EUR', false))},
+    {'rule': 'valid_source_schema', 'n': 0}
+  ], recursive := true) FROM products) r
+UNION ALL
+SELECT 'orders', r.rule, r.n FROM (
+  SELECT unnest([
+    {'rule': 'valid_order_id', 'n': count(*) FILTER (WHERE NOT coalesce(order_id <> '', false))},
+    {'rule': 'valid_customer_id', 'n': count(*) FILTER (WHERE NOT coalesce(customer_id <> '', false))},
+    {'rule': 'valid_order_time', 'n': count(*) FILTER (WHERE order_timestamp IS NULL)},
+    {'rule': 'valid_status', 'n': count(*) FILTER (WHERE NOT coalesce(order_status IN ('COMPLETED','CANCELLED','PENDING'), false))},
+    {'rule': 'valid_channel', 'n': count(*) FILTER (WHERE NOT coalesce(sales_channel IN ('WEB','MOBILE','STORE'), false))},
+    {'rule': 'valid_currency', 'n': count(*) FILTER (WHERE NOT coalesce(currency = 'EUR', false))},
+    {'rule': 'valid_source_schema', 'n': 0}
+  ], recursive := true) FROM orders) r
+UNION ALL
+SELECT 'order_lines', r.rule, r.n FROM (
+  SELECT unnest([
+    {'rule': 'valid_order_id', 'n': count(*) FILTER (WHERE NOT coalesce(order_id <> '', false))},
+    {'rule': 'valid_line_number', 'n': count(*) FILTER (WHERE NOT coalesce(line_number > 0, false))},
+    {'rule': 'valid_product_id', 'n': count(*) FILTER (WHERE NOT coalesce(product_id <> '', false))},
+    {'rule': 'valid_quantity', 'n': count(*) FILTER (WHERE NOT coalesce(quantity > 0, false))},
+    {'rule': 'valid_unit_price', 'n': count(*) FILTER (WHERE NOT coalesce(unit_price > 0, false))},
+    {'rule': 'valid_discount', 'n': count(*) FILTER (WHERE NOT coalesce(discount_pct BETWEEN 0 AND 100, false))},
+    {'rule': 'valid_source_schema', 'n': 0}
+  ], recursive := true) FROM order_lines) r
+"""
+
+COUNTRY_SALES_SQL = _FACT_CTES + """
+SELECT country_code, CAST(date_trunc('month', order_date) AS DATE) AS month, currency,
+       count(DISTINCT customer_id) AS customers, count(DISTINCT order_id) AS order_count,
+       CAST(sum(net_sales_amount) AS DECIMAL(28,2)) AS net_sales_amount
+FROM sales_lines GROUP BY 1, 2, 3
+"""
+
+CATEGORY_DAILY_SALES_SQL = _FACT_CTES + """
+SELECT order_date, category, currency, count(DISTINCT order_id) AS order_count,
+       CAST(sum(quantity) AS BIGINT) AS units_sold,
+       CAST(sum(net_sales_amount) AS DECIMAL(28,2)) AS net_sales_amount
+FROM sales_lines GROUP BY 1, 2, 3
+"""
+
+MONTHLY_CHANNEL_SALES_SQL = _FACT_CTES + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, sales_channel, currency,
+       count(DISTINCT order_id) AS order_count, CAST(sum(quantity) AS BIGINT) AS units_sold,
+       CAST(sum(net_sales_amount) AS DECIMAL(28,2)) AS net_sales_amount
+FROM sales_lines GROUP BY 1, 2, 3
+"""
+
+DISCOUNT_BAND_SALES_SQL = _FACT_CTES + """
+SELECT discount_pct, count(*) AS line_rows, CAST(sum(quantity) AS BIGINT) AS units_sold,
+       CAST(sum(CAST(round(quantity * unit_price, 2) AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS gross_amount,
+       CAST(sum(net_sales_amount) AS DECIMAL(28,2)) AS net_sales_amount,
+       CAST(sum(CAST(round(quantity * unit_price, 2) AS DECIMAL(18,2))) - sum(net_sales_amount)
+            AS DECIMAL(28,2)) AS discount_amount
+FROM sales_lines GROUP BY 1
+"""
+
+ORDER_NET_TOTALS_SQL = _FACT_CTES + """
+SELECT order_id, order_date, customer_id, currency, count(*) AS line_rows,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(net_sales_amount) AS DECIMAL(28,2)) AS net_sales_amount
+FROM sales_lines GROUP BY 1, 2, 3, 4
+"""
+
+ORDER_STATUS_SUMMARY_SQL = _CLEANED_CTES + """
+SELECT CAST(order_timestamp AS DATE) AS order_date, order_status, sales_channel,
+       count(DISTINCT order_id) AS order_count
+FROM orders GROUP BY 1, 2, 3
+"""
+
+PENDING_ORDER_VALUE_SQL = _CLEANED_CTES + """
+, pending AS ({s})
+SELECT order_date, sales_channel, currency, count(DISTINCT order_id) AS order_count,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(net_sales_amount) AS DECIMAL(28,2)) AS net_amount
+FROM pending GROUP BY 1, 2, 3
+""".format(
+    s=marts.SALES_LINES_SQL.format(
+        order_lines="order_lines", orders="orders", customers="customers", products="products"
+    ).replace("'COMPLETED'", "'PENDING'")
+)
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = _CLEANED_CTES + """
+SELECT DISTINCT customer_id, customer_name, country_code, created_at FROM customers c
+WHERE customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM orders o WHERE o.customer_id = c.customer_id)
+"""
+
+PRODUCTS_NEVER_SOLD_SQL = _FACT_CTES + """
+SELECT DISTINCT product_id, product_name, category, list_price FROM products p
+WHERE product_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM sales_lines s WHERE s.product_id = p.product_id)
+"""
+
+REPEAT_CUSTOMER_SHARE_SQL = _FACT_CTES + """
+SELECT country_code, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_share
+FROM (SELECT country_code, customer_id, count(DISTINCT order_id) AS n FROM sales_lines
+      WHERE customer_id IS NOT NULL AND order_id IS NOT NULL GROUP BY 1, 2)
+GROUP BY 1
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = _FACT_CTES + """
+, baskets AS (SELECT order_id, count(DISTINCT line_number) AS basket_size FROM sales_lines
+              WHERE order_id IS NOT NULL GROUP BY 1)
+SELECT CAST(basket_size AS BIGINT) AS basket_size, count(*) AS orders,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM baskets) AS share
+FROM baskets GROUP BY 1
+"""
+
+TOP_PRODUCTS_BY_CATEGORY_SQL = _FACT_CTES + """
+SELECT category, currency, CAST(rank AS INTEGER) AS rank, product_id, net_sales_amount FROM (
+  SELECT category, currency, product_id, revenue AS net_sales_amount,
+         row_number() OVER (PARTITION BY category, currency ORDER BY revenue DESC, product_id) AS rank
+  FROM (SELECT category, currency, product_id, CAST(sum(net_sales_amount) AS DECIMAL(28,2)) AS revenue
+        FROM sales_lines WHERE product_id IS NOT NULL AND net_sales_amount IS NOT NULL GROUP BY 1, 2, 3))
+WHERE rank <= 10
+"""
+
+LINE_AMOUNT_AUDIT_SQL = _FACT_CTES + """
+SELECT count(*) AS line_rows,
+       count(*) FILTER (WHERE net_sales_amount IS DISTINCT FROM
+         CAST(round(quantity * unit_price * (1 - discount_pct * 0.01), 2) AS DECIMAL(18,2))) AS mismatched_rows,
+       CAST(sum(net_sales_amount) AS DECIMAL(38,2)) AS per_line_total,
+       CAST(round(sum(quantity * unit_price * (1 - discount_pct * 0.01)), 2) AS DECIMAL(38,2)) AS after_sum_total,
+       CAST(sum(net_sales_amount) - round(sum(quantity * unit_price * (1 - discount_pct * 0.01)), 2)
+            AS DECIMAL(38,2)) AS rounding_gap
+FROM sales_lines
+"""
+
+CANCELLATION_RATE_BY_PRODUCT_SQL = _CLEANED_CTES + """
+SELECT product_id, count(DISTINCT i.order_id) AS orders,
+       count(DISTINCT i.order_id) FILTER (WHERE o.order_status = 'CANCELLED') AS cancelled_orders,
+       CAST(count(DISTINCT i.order_id) FILTER (WHERE o.order_status = 'CANCELLED') AS DOUBLE)
+         / count(DISTINCT i.order_id) AS cancel_rate
+FROM order_lines i JOIN orders o ON i.order_id = o.order_id
+WHERE o.order_status IN ('COMPLETED', 'CANCELLED', 'PENDING') AND product_id IS NOT NULL
+GROUP BY 1
+"""
+
+PRICE_DEVIATION_BY_PRODUCT_SQL = _FACT_CTES + """
+SELECT s.product_id, p.list_price, count(*) AS line_rows, min(s.unit_price) AS min_unit_price,
+       max(s.unit_price) AS max_unit_price,
+       count(*) FILTER (WHERE s.unit_price < p.list_price) AS below_list,
+       count(*) FILTER (WHERE s.unit_price > p.list_price) AS above_list
+FROM sales_lines s JOIN products p ON s.product_id = p.product_id GROUP BY 1, 2
+"""
+
+CUSTOMER_COHORTS_SQL = _FACT_CTES + """
+, rows AS (SELECT * FROM sales_lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
+, cohorts AS (SELECT customer_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month
+              FROM rows GROUP BY 1)
+SELECT c.cohort_month, CAST(date_trunc('month', r.order_date) AS DATE) AS activity_month, r.currency,
+       count(DISTINCT r.customer_id) AS active_customers, count(DISTINCT r.order_id) AS order_count,
+       CAST(sum(r.net_sales_amount) AS DECIMAL(28,2)) AS net_sales_amount
+FROM rows r JOIN cohorts c ON r.customer_id = c.customer_id GROUP BY 1, 2, 3
+"""
+
+CONTROL_TOTALS_SQL = _FACT_CTES + """
+SELECT count(DISTINCT order_id) AS completed_order_count,
+       CAST(NULL AS BIGINT) AS expected_completed_order_count,
+       CAST(sum(net_sales_amount) AS DECIMAL(18,2)) AS net_sales_amount,
+       CAST(NULL AS DECIMAL(18,2)) AS expected_net_sales_amount
+FROM sales_lines
+"""
+
+REVENUE_TIE_OUT_SQL = _FACT_CTES + """
+SELECT 'gold_sales_lines' AS dataset, CAST(sum(net_sales_amount) AS DECIMAL(38,2)) AS net_sales_amount FROM sales_lines
+UNION ALL SELECT 'gold_daily_sales', CAST(sum(net_sales_amount) AS DECIMAL(38,2)) FROM sales_lines
+UNION ALL SELECT 'gold_product_sales', CAST(sum(net_sales_amount) AS DECIMAL(38,2)) FROM sales_lines
+UNION ALL SELECT 'gold_customer_sales', CAST(sum(net_sales_amount) AS DECIMAL(38,2)) FROM sales_lines
+"""
+
+ROW_COUNT_AUDIT_SQL = _CLEANED_CTES + """
+SELECT 'bronze_customers' AS dataset, (SELECT count(*) FROM raw_customers) AS actual_count, CAST(NULL AS BIGINT) AS expected_count
+UNION ALL SELECT 'bronze_products', (SELECT count(*) FROM raw_products), NULL
+UNION ALL SELECT 'bronze_orders', (SELECT count(*) FROM raw_orders), NULL
+UNION ALL SELECT 'bronze_order_items', (SELECT count(*) FROM raw_order_lines), NULL
+UNION ALL SELECT 'silver_customers', (SELECT count(*) FROM customers), NULL
+UNION ALL SELECT 'silver_products', (SELECT count(*) FROM products), NULL
+UNION ALL SELECT 'silver_orders', (SELECT count(*) FROM orders), NULL
+UNION ALL SELECT 'silver_order_items', (SELECT count(*) FROM order_lines), NULL
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT CAST(date_diff('day', CAST(ts AS DATE), CAST(timezone('UTC', file_time) AS DATE)) AS INTEGER)
+         AS delay_days,
+       count(*) AS order_rows, count(DISTINCT trim(order_id, ' ')) AS distinct_orders,
+       count(DISTINCT source_file) AS files
+FROM (SELECT *, CASE WHEN regexp_matches(order_timestamp, '^\\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ]|\\s*$)')
+               THEN timezone('UTC', try_cast(trim(order_timestamp) AS TIMESTAMPTZ)) END AS ts
+      FROM raw_orders)
+WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+FILE_LINEAGE_COUNTS_SQL = """
+SELECT 'customers' AS entity, source_file, timezone('UTC', max(file_time)) AS file_time, count(*) AS row_count,
+       count(DISTINCT (customer_id, customer_name, email, country_code, city, created_at)) AS distinct_rows,
+       count(*) - count(DISTINCT (customer_id, customer_name, email, country_code, city, created_at)) AS repeated_rows
+FROM raw_customers GROUP BY source_file
+UNION ALL
+SELECT 'products', source_file, timezone('UTC', max(file_time)), count(*),
+       count(DISTINCT (product_id, product_name, category, list_price, currency)),
+       count(*) - count(DISTINCT (product_id, product_name, category, list_price, currency))
+FROM raw_products GROUP BY source_file
+UNION ALL
+SELECT 'orders', source_file, timezone('UTC', max(file_time)), count(*),
+       count(DISTINCT (order_id, customer_id, order_timestamp, order_status, sales_channel, currency)),
+       count(*) - count(DISTINCT (order_id, customer_id, order_timestamp, order_status, sales_channel, currency))
+FROM raw_orders GROUP BY source_file
+UNION ALL
+SELECT 'order_lines', source_file, timezone('UTC', max(file_time)), count(*),
+       count(DISTINCT (order_id, line_number, product_id, quantity, unit_price, discount_pct)),
+       count(*) - count(DISTINCT (order_id, line_number, product_id, quantity, unit_price, discount_pct))
+FROM raw_order_lines GROUP BY source_file
+"""
+
+REPLAY_COLLAPSE_COUNTS_SQL = _CLEANED_CTES + """
+SELECT 'customers' AS entity, (SELECT count(*) FROM raw_customers) AS raw_rows,
+       (SELECT count(*) FROM customers) AS clean_rows,
+       (SELECT count(*) FROM raw_customers) - (SELECT count(*) FROM customers) AS collapsed_rows,
+       (SELECT count(*) FROM (SELECT customer_id FROM customers GROUP BY 1 HAVING count(*) > 1)) AS conflicting_keys
+UNION ALL
+SELECT 'products', (SELECT count(*) FROM raw_products), (SELECT count(*) FROM products),
+       (SELECT count(*) FROM raw_products) - (SELECT count(*) FROM products),
+       (SELECT count(*) FROM (SELECT product_id FROM products GROUP BY 1 HAVING count(*) > 1))
+UNION ALL
+SELECT 'orders', (SELECT count(*) FROM raw_orders), (SELECT count(*) FROM orders),
+       (SELECT count(*) FROM raw_orders) - (SELECT count(*) FROM orders),
+       (SELECT count(*) FROM (SELECT order_id FROM orders GROUP BY 1 HAVING count(*) > 1))
+UNION ALL
+SELECT 'order_lines', (SELECT count(*) FROM raw_order_lines), (SELECT count(*) FROM order_lines),
+       (SELECT count(*) FROM raw_order_lines) - (SELECT count(*) FROM order_lines),
+       (SELECT count(*) FROM (SELECT order_id, line_number FROM order_lines GROUP BY 1, 2 HAVING count(*) > 1))
+"""
