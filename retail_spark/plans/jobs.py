@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..operators import analytics, clean, integrity, lineage, marts, quality, reconcile
-from ..sources import delivery
+from ..sources import delivery, synth
 from ..sources.raw_tables import read_delivery_lines, read_raw
 
 # Bronze entity -> report entity name.
@@ -705,3 +705,43 @@ SELECT 'order_lines', (SELECT count(*) FROM raw_order_lines), (SELECT count(*) F
        (SELECT count(*) FROM raw_order_lines) - (SELECT count(*) FROM order_lines),
        (SELECT count(*) FROM (SELECT order_id, line_number FROM order_lines GROUP BY 1, 2 HAVING count(*) > 1))
 """
+
+
+# --- synthetic data ------------------------------------------------------
+
+
+def _synth_sizes(spark: SparkSession, tables_dir: str) -> dict[str, int]:
+    session.configure(spark)
+    return {
+        "customers": synth.distinct_ids(_raw(spark, tables_dir, "customers"), "customer_id"),
+        "products": synth.distinct_ids(_raw(spark, tables_dir, "products"), "product_id"),
+        "orders": synth.distinct_ids(_raw(spark, tables_dir, "orders"), "order_id"),
+    }
+
+
+def synth_customers(spark: SparkSession, tables_dir: str, seed: int = 42, n: int | None = None) -> DataFrame:
+    """Fictional customers, by default as many as the raw feed has distinct ids."""
+    session.configure(spark)
+    n = n or synth.distinct_ids(_raw(spark, tables_dir, "customers"), "customer_id")
+    return synth.customers(spark, n, seed)
+
+
+def synth_products(spark: SparkSession, tables_dir: str, seed: int = 42, n: int | None = None) -> DataFrame:
+    """A fictional catalogue, by default as large as the raw catalogue."""
+    session.configure(spark)
+    n = n or synth.distinct_ids(_raw(spark, tables_dir, "products"), "product_id")
+    return synth.products(spark, n, seed)
+
+
+def synth_orders(spark: SparkSession, tables_dir: str, seed: int = 42, n: int | None = None) -> DataFrame:
+    """Fictional orders over the generated customers."""
+    sizes = _synth_sizes(spark, tables_dir)
+    return synth.orders(spark, n or sizes["orders"], sizes["customers"], seed)
+
+
+def synth_order_lines(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Fictional order lines for the generated orders and products."""
+    sizes = _synth_sizes(spark, tables_dir)
+    prods = synth.products(spark, sizes["products"], seed)
+    orders = synth.orders(spark, sizes["orders"], sizes["customers"], seed)
+    return synth.order_lines(orders, prods, sizes["products"], seed)

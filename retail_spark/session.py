@@ -52,3 +52,16 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A single large file with one row group is read by one task, and so would
+    be everything pipelined after it.  Large inputs made of many files already
+    yield enough partitions and are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -22,7 +22,7 @@ def test_reference_sql_covers_core_jobs():
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, name, scale):
     tables = data_dir(scale)
     df = getattr(jobs, name)(spark, tables)
