@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from .. import session
 from ..operators import analytics, clean, integrity, lineage, marts, quality, reconcile
 from ..sources import delivery, synth
+from ..schemas import RESCUED
 from ..sources.raw_tables import read_delivery_lines, read_raw
 
 # Bronze entity -> report entity name.
@@ -310,8 +311,12 @@ def key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lineage.key_conflicts(_by_report_name(_cleaned(spark, tables_dir)))
 
 
+# Reporting cut-off: the close of the order period; later files restate it.
+RESTATEMENT_CUTOFF = "2026-07-01T00:00:00Z"
+
+
 def late_data_restatements(
-    spark: SparkSession, tables_dir: str, cutoff: str = "2026-01-01T00:00:00Z"
+    spark: SparkSession, tables_dir: str, cutoff: str = RESTATEMENT_CUTOFF
 ) -> DataFrame:
     """Daily figures changed by files that arrived after ``cutoff``."""
     session.configure(spark)
@@ -385,8 +390,11 @@ def store_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily completed store sales from raw store delivery files."""
     session.configure(spark)
     lines = read_delivery_lines(spark, tables_dir)
-    store_orders = clean.clean_orders(delivery.bind_records(lines, "orders"))
-    store_lines = clean.clean_order_lines(delivery.bind_records(lines, "order_items"))
+    # Rows with rescued data are kept; a record re-sent under another header
+    # collapses with its first copy, so the payload does not take part in the dedup.
+    no_payload = {RESCUED: F.lit(None).cast("string")}
+    store_orders = clean.clean_orders(delivery.bind_records(lines, "orders").withColumns(no_payload))
+    store_lines = clean.clean_order_lines(delivery.bind_records(lines, "order_items").withColumns(no_payload))
     customers = _clean(spark, tables_dir, "customers")
     products = _clean(spark, tables_dir, "products")
     return marts.daily_sales(marts.sales_lines(store_lines, store_orders, customers, products))
