@@ -2,10 +2,19 @@
 
 Every declared field is text; nothing is inferred.  A quoted empty field
 (``""``) stays an empty string while an empty unquoted field is NULL, so the
-load keeps the difference between "sent empty" and "not sent".  Lines with
-fewer or more fields than declared are kept and their raw text is rescued into
-``_rescued_data``; clean rows carry NULL there.  Each row records the file it
-came from.
+load keeps the difference between "sent empty" and "not sent".  Each row
+records the file it came from.
+
+Two ways to bind fields to the declared columns:
+
+* **by header name** (the default): files are read as text lines, each file's
+  first line is its header, and fields are bound to declared columns by name.
+  A reordered header still lands every value in its column; extra columns,
+  short and over-long lines are kept and rescued into ``_rescued_data``.
+  Records must not contain line breaks inside quotes.
+* **by position**: Spark's CSV reader with the declared schema; lines with
+  fewer or more fields than declared are kept and their text rescued, but a
+  reordered header is not detected.
 """
 
 from __future__ import annotations
@@ -15,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import FIELDS, RESCUED, raw_schema
+from . import delivery
 
 CORRUPT = "_corrupt_record"
 
@@ -66,10 +76,68 @@ def to_bronze(df: DataFrame, entity: str, source_root: str | None = None) -> Dat
     )
 
 
+TEXT_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+
+
+def scan_lines(df: DataFrame) -> DataFrame:
+    """Lines of a text scan (batch or stream) with their file and split offset."""
+    return df.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("_line"),
+    )
+
+
+def with_positions(lines: DataFrame) -> DataFrame:
+    """Add each line's read position.
+
+    Within one split lines are read in file order, so the position from
+    ``monotonically_increasing_id`` taken straight after the scan, before any
+    shuffle, orders them.
+    """
+    return lines.withColumn("_pos", F.monotonically_increasing_id())
+
+
+def bind_by_header(
+    lines: DataFrame, entity: str, source_root: str | None = None, headers_bounded: bool = False
+) -> DataFrame:
+    """Bronze rows from text lines, binding fields by each file's header.
+
+    A file's header is its first line: the earliest position among the lines
+    of the split that starts the file.  ``headers_bounded`` states that the
+    number of files is bounded (one streaming update), which makes the
+    one-row-per-file header table safe to broadcast.
+    """
+    headers = (
+        lines.where(F.col("_block") == 0)
+        .groupBy("_path")
+        .agg(F.min_by("_line", "_pos").alias("_header_line"), F.min("_pos").alias("_header_pos"))
+    )
+    if headers_bounded:
+        headers = F.broadcast(headers)
+    data = lines.join(headers, "_path").where(F.col("_pos") != F.col("_header_pos"))
+    data = data.withColumn("_text", delivery.strip_cr(F.col("_line"))).where(F.col("_text") != "")
+    header = delivery.split_fields(delivery.strip_cr(F.col("_header_line")))
+    return data.select(
+        *delivery.bind_fields(
+            delivery.split_raw(F.col("_text")), header, F.col("_text"), FIELDS[entity], keep_quoted_empty=True
+        ),
+        relative_path(F.col("_path"), source_root).alias("source_file"),
+        F.current_timestamp().alias("ingested_at"),
+    )
+
+
 def read_csv_batch(
-    spark: SparkSession, source_dir: str, entity: str, source_root: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    entity: str,
+    source_root: str | None = None,
+    by_header: bool = True,
 ) -> DataFrame:
     """Load every CSV file under ``source_dir`` at once, in bronze shape."""
+    if by_header:
+        lines = with_positions(scan_lines(spark.read.options(**TEXT_OPTIONS).text(source_dir)))
+        return bind_by_header(lines, entity, source_root)
     prepare_session(spark)
     df = spark.read.schema(read_schema(entity)).options(**CSV_OPTIONS).csv(source_dir)
     return to_bronze(df, entity, source_root)

@@ -42,9 +42,14 @@ def _unquote(field: Column) -> Column:
     ).otherwise(field)
 
 
+def split_raw(line: Column) -> Column:
+    """Split one CSV line at commas outside double quotes; quotes are kept."""
+    return F.split(line, _FIELD_SEPARATOR, -1)
+
+
 def split_fields(line: Column) -> Column:
     """Split one CSV line into its unquoted fields (commas inside quotes stay)."""
-    return F.transform(F.split(line, _FIELD_SEPARATOR, -1), _unquote)
+    return F.transform(split_raw(line), _unquote)
 
 
 def entity_of(path: Column) -> Column:
@@ -61,21 +66,31 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def bind_fields(fields: Column, header: Column, line: Column, declared: tuple) -> list[Column]:
+def bind_fields(
+    raw_fields: Column, header: Column, line: Column, declared: tuple, keep_quoted_empty: bool = False
+) -> list[Column]:
     """Declared columns bound by header name, plus the rescue payload.
 
-    A declared column takes the field under the header column of the same
-    name; it is NULL when the header lacks it or the field is empty or
-    missing.  ``_rescued_data`` is NULL exactly when the line has as many
-    fields as the header and every field under an undeclared header column is
-    empty; otherwise it is JSON holding the undeclared non-empty fields and,
-    for short or over-long lines, the raw line.
+    ``raw_fields`` are the line's fields as split, quotes still on.  A
+    declared column takes the field under the header column of the same name;
+    it is NULL when the header lacks it or the field is missing or empty.
+    With ``keep_quoted_empty`` a quoted empty field (``""``) stays an empty
+    string and only an unquoted empty field is NULL.  ``_rescued_data`` is
+    NULL exactly when the line has as many fields as the header and every
+    field under an undeclared header column is empty; otherwise it is JSON
+    holding the undeclared non-empty fields and, for short or over-long lines,
+    the raw line.
     """
+    fields = F.transform(raw_fields, _unquote)
     bound = []
     for name in declared:
         pos = F.array_position(header, name).cast(T.IntegerType())
         value = F.when(pos > 0, F.try_element_at(fields, pos))
-        bound.append(F.when(value != "", value).alias(name))
+        if keep_quoted_empty:
+            raw = F.when(pos > 0, F.try_element_at(raw_fields, pos))
+            bound.append(F.when(raw != "", value).alias(name))
+        else:
+            bound.append(F.when(value != "", value).alias(name))
     known = F.array(*[F.lit(n) for n in declared])
     cells = F.transform(
         fields,
@@ -115,9 +130,8 @@ def bind_records(lines: DataFrame, entity: str) -> DataFrame:
         "source_file", "file_time", strip_cr(F.col("line")).alias("_line")
     ).where(F.col("_line") != "")
     joined = data.join(_headers(mine), "source_file")
-    fields = split_fields(F.col("_line"))
     return joined.select(
-        *bind_fields(fields, F.col("_header"), F.col("_line"), FIELDS[entity]),
+        *bind_fields(split_raw(F.col("_line")), F.col("_header"), F.col("_line"), FIELDS[entity]),
         "source_file",
         "file_time",
     )

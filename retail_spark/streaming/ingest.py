@@ -4,8 +4,8 @@ A triggered run loads the files that are new since the last run and then
 stops (``availableNow``).  The file source's checkpoint remembers which files
 were loaded, so a rerun without new files adds nothing, a restart after a stop
 neither loses nor repeats rows, and a file edited after it was loaded is not
-read again.  The Parquet file sink commits each micro-batch atomically through
-its own log, so readers never see a half-written batch.
+read again.  Each micro-batch is written to its own ``batch_id`` folder with
+overwrite, so a batch retried after a failure replaces its first attempt.
 
 ``max_files_per_trigger`` bounds the work of one micro-batch, which also
 bounds the per-file header table of the store delivery load.
@@ -54,13 +54,37 @@ def ingest_csv(
     checkpoint_dir: str,
     source_root: str | None = None,
     max_files_per_trigger: int = 1000,
+    by_header: bool = True,
 ) -> LoadResult:
     """Append the not-yet-loaded CSV files of one feed to its bronze table.
 
     ``source_dir`` holds the feed's delivered files (any folder depth);
     ``table_dir`` is the bronze Parquet table; ``checkpoint_dir`` keeps the
-    log of loaded files and must be reused by every later run.
+    log of loaded files and must be reused by every later run.  Fields are
+    bound by header name (see :mod:`retail_spark.sources.csv_files`); each
+    update is written to its own ``batch_id`` folder with overwrite, so a
+    retried update replaces its earlier attempt.
     """
+    if by_header:
+        stream = csv_files.scan_lines(
+            spark.readStream.options(**csv_files.TEXT_OPTIONS)
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .text(source_dir)
+        )
+
+        def load_batch(batch: DataFrame, batch_id: int) -> None:
+            lines = csv_files.with_positions(batch)
+            records = csv_files.bind_by_header(lines, entity, source_root, headers_bounded=True)
+            records.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+
+        query = (
+            stream.writeStream.foreachBatch(load_batch)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+        batches, rows = _run(query)
+        return LoadResult(entity, table_dir, batches, rows)
     csv_files.prepare_session(spark)
     stream = (
         spark.readStream.schema(csv_files.read_schema(entity))

@@ -64,3 +64,18 @@ def test_batch_load_matches_stream(spark, scratch_dir):
     drop = ["ingested_at"]
     assert sorted(batch.drop(*drop).collect()) == sorted(
         ingest.read_bronze(spark, os.path.join(scratch_dir, "bronze"), "order_items").drop(*drop).collect())
+
+
+def test_reordered_header_binds_by_name(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "landing", "order_items", "d1", "r.csv")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as handle:
+        handle.write("product_id,order_id,line_number,quantity,discount_pct,unit_price,note\r\n")
+        handle.write("P1,O1,1,2,5,3.50,\r\nP2,O1,2,1,0,1.00,gift\r\n\r\n")
+    _load(spark, scratch_dir)
+    rows = {r.line_number: r for r in _rows(spark, scratch_dir)}
+    assert (rows["1"].order_id, rows["1"].product_id, rows["1"].unit_price, rows["1"].discount_pct) == (
+        "O1", "P1", "3.50", "5")
+    assert rows["1"]._rescued_data is None
+    assert "gift" in rows["2"]._rescued_data
+    assert len(rows) == 2
