@@ -1,4 +1,7 @@
-"""Store delivery lines: binding by header name and rescue of what does not fit."""
+"""Store delivery lines: binding by header name and rescue of what does not fit.
+
+Every file path, id and value below is made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Incremental CSV ingest: load once, restart safely, keep empty text and rescue bad lines."""
+"""Incremental CSV ingest: load once, restart safely, keep empty text and rescue bad lines.
+
+The delivered files below are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Each integrity check counts what it should, and only that."""
+"""Each integrity check counts what it should, and only that.
+
+The extra rows (orphans, conflicting versions) are made up for the test.
+"""
 
 from __future__ import annotations
 
