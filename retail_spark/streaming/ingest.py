@@ -65,6 +65,39 @@ def ingest_csv(
     update is written to its own ``batch_id`` folder with overwrite, so a
     retried update replaces its earlier attempt.
     """
+    query = start_csv_ingest(
+        spark, source_dir, entity, table_dir, checkpoint_dir, source_root, max_files_per_trigger, by_header
+    )
+    batches, rows = _run(query)
+    return LoadResult(entity, table_dir, batches, rows)
+
+
+def ingest_feeds(spark: SparkSession, loads: list[dict]) -> list[LoadResult]:
+    """Run several feeds' triggered loads at the same time and wait for all.
+
+    Each item holds the keyword arguments of :func:`ingest_csv`.  The loads
+    are independent streaming queries, so their small-file reads and commits
+    overlap instead of running one after another.
+    """
+    started = [(load, start_csv_ingest(spark, **load)) for load in loads]
+    results = []
+    for load, query in started:
+        batches, rows = _run(query)
+        results.append(LoadResult(load["entity"], load["table_dir"], batches, rows))
+    return results
+
+
+def start_csv_ingest(
+    spark: SparkSession,
+    source_dir: str,
+    entity: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    source_root: str | None = None,
+    max_files_per_trigger: int = 1000,
+    by_header: bool = True,
+):
+    """Start the triggered load of :func:`ingest_csv` and return the running query."""
     if by_header:
         stream = csv_files.scan_lines(
             spark.readStream.options(**csv_files.TEXT_OPTIONS)
@@ -77,14 +110,12 @@ def ingest_csv(
             records = csv_files.bind_by_header(lines, entity, source_root, headers_bounded=True)
             records.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
 
-        query = (
+        return (
             stream.writeStream.foreachBatch(load_batch)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True)
             .start()
         )
-        batches, rows = _run(query)
-        return LoadResult(entity, table_dir, batches, rows)
     csv_files.prepare_session(spark)
     stream = (
         spark.readStream.schema(csv_files.read_schema(entity))
@@ -92,7 +123,7 @@ def ingest_csv(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .csv(source_dir)
     )
-    query = (
+    return (
         csv_files.to_bronze(stream, entity, source_root)
         .writeStream.format("parquet")
         .outputMode("append")
@@ -100,8 +131,6 @@ def ingest_csv(
         .trigger(availableNow=True)
         .start(table_dir)
     )
-    batches, rows = _run(query)
-    return LoadResult(entity, table_dir, batches, rows)
 
 
 def read_bronze(spark: SparkSession, table_dir: str, entity: str) -> DataFrame:
