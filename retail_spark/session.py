@@ -61,7 +61,9 @@ def spread(df):
     be everything pipelined after it.  Large inputs made of many files already
     yield enough partitions and are left as they are.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < target
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(target) if narrow else df
