@@ -117,46 +117,55 @@ def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_customer_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids held by more than one cleaned customer row (a changed record sent under an old key)."""
     return integrity.duplicate_customer_keys(_clean(spark, tables_dir, "customers"))
 
 
 def duplicate_product_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product ids held by more than one cleaned catalogue row, such as a re-priced product."""
     return integrity.duplicate_product_keys(_clean(spark, tables_dir, "products"))
 
 
 def duplicate_order_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids held by more than one cleaned order row, such as a status that changed after delivery."""
     return integrity.duplicate_order_keys(_clean(spark, tables_dir, "orders"))
 
 
 def duplicate_order_line_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(order, line number) pairs held by more than one cleaned order-line row."""
     return integrity.duplicate_order_line_keys(_clean(spark, tables_dir, "order_items"))
 
 
 def orders_without_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned order rows whose customer is missing from the cleaned customers."""
     return integrity.orders_without_customers(
         _clean(spark, tables_dir, "orders"), _clean(spark, tables_dir, "customers")
     )
 
 
 def lines_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned order lines whose order is missing from the cleaned orders."""
     return integrity.lines_without_orders(
         _clean(spark, tables_dir, "order_items"), _clean(spark, tables_dir, "orders")
     )
 
 
 def lines_without_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned order lines whose product is missing from the cleaned catalogue."""
     return integrity.lines_without_products(
         _clean(spark, tables_dir, "order_items"), _clean(spark, tables_dir, "products")
     )
 
 
 def orders_without_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned orders of any status that have no cleaned order line."""
     return integrity.orders_without_lines(
         _clean(spark, tables_dir, "orders"), _clean(spark, tables_dir, "order_items")
     )
 
 
 def orders_before_customer_creation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(order, customer) row pairs where the order is dated before the customer was created."""
     return integrity.orders_before_customer_creation(
         _clean(spark, tables_dir, "orders"), _clean(spark, tables_dir, "customers")
     )
@@ -205,72 +214,88 @@ def _normalised_lineage(spark: SparkSession, tables_dir: str) -> dict[str, DataF
 
 
 def country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed sales per customer country, month and currency, with active customers."""
     return analytics.country_sales(_facts(spark, tables_dir))
 
 
 def category_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed sales per day, product category and currency."""
     return analytics.category_daily_sales(_facts(spark, tables_dir))
 
 
 def monthly_channel_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed sales per calendar month, sales channel and currency."""
     return analytics.monthly_channel_sales(_facts(spark, tables_dir))
 
 
 def discount_band_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross value, net value and discount given away per discount level."""
     return analytics.discount_band_sales(_facts(spark, tables_dir))
 
 
 def price_deviation_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction prices of completed sales against each cleaned list price."""
     return analytics.price_deviation_by_product(
         _facts(spark, tables_dir), _clean(spark, tables_dir, "products")
     )
 
 
 def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by month of first completed order, and their activity in later months."""
     return analytics.customer_cohorts(_facts(spark, tables_dir))
 
 
 def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many completed orders have one, two, three or more lines."""
     return analytics.basket_size_distribution(_facts(spark, tables_dir))
 
 
 def top_products_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling products by net revenue within each category and currency."""
     return analytics.top_products_by_category(_facts(spark, tables_dir))
 
 
 def products_never_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue products that appear in no completed sale."""
     return analytics.products_never_sold(_clean(spark, tables_dir, "products"), _facts(spark, tables_dir))
 
 
 def customers_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who have no order of any status."""
     return analytics.customers_without_orders(
         _clean(spark, tables_dir, "customers"), _clean(spark, tables_dir, "orders")
     )
 
 
 def repeat_customer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, buyers and the share that came back for a second completed order."""
     return analytics.repeat_customer_share(_facts(spark, tables_dir))
 
 
 def line_amount_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact line checked against an exact recalculation, and the error of rounding after summing."""
     return analytics.line_amount_audit(_facts(spark, tables_dir))
 
 
 def order_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned orders per day, status and channel, every status kept."""
     return analytics.order_status_summary(_clean(spark, tables_dir, "orders"))
 
 
 def order_net_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each completed order's total as the sum of its per-line rounded amounts."""
     return analytics.order_net_totals(_facts(spark, tables_dir))
 
 
 def cancellation_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each product's orders that were cancelled."""
     return analytics.cancellation_rate_by_product(
         _clean(spark, tables_dir, "order_items"), _clean(spark, tables_dir, "orders")
     )
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after the order instant its records arrive, to size refresh windows."""
     return analytics.late_arrivals(_raw(spark, tables_dir, "orders"))
 
 
@@ -281,14 +306,17 @@ def arrival_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per day, with exact line counts."""
     return analytics.approx_distinct_customers_daily(_facts(spark, tables_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of completed order value per currency."""
     return analytics.approx_order_value_quantiles(analytics.order_net_totals(_facts(spark, tables_dir)))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy-hitter products of completed sales, for skew-aware planning."""
     return analytics.approx_top_products(_facts(spark, tables_dir))
 
 
@@ -296,11 +324,13 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_lineage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, distinct records and repeated copies per delivered file."""
     raw = {REPORT_NAME[e]: _raw(spark, tables_dir, e) for e in clean.CLEANERS}
     return lineage.file_lineage_counts(raw)
 
 
 def replay_collapse_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: raw rows, cleaned rows, copies that collapse, and conflicting keys."""
     normalised = {
         REPORT_NAME[e]: clean.NORMALISERS[e](_raw(spark, tables_dir, e)) for e in clean.CLEANERS
     }
@@ -308,6 +338,7 @@ def replay_collapse_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys held by more than one cleaned row, with the columns that disagree."""
     return lineage.key_conflicts(_by_report_name(_cleaned(spark, tables_dir)))
 
 
@@ -358,6 +389,7 @@ def control_totals(
     expected_completed_orders: int | None = None,
     expected_net_sales: Decimal | str | None = None,
 ) -> DataFrame:
+    """Headline completed-order count and net sales next to expected figures."""
     return reconcile.control_totals(_facts(spark, tables_dir), expected_completed_orders, expected_net_sales)
 
 
