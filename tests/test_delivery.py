@@ -83,3 +83,28 @@ def test_header_drift_report(spark):
     assert row.extra_columns == ["store_code"]
     assert row.reordered is True
     assert (row.data_lines, row.rescued_rows) == (1, 1)
+
+
+def test_streamed_store_load_binds_and_loads_once(spark, scratch_dir):
+    import os
+
+    from retail_spark.streaming import ingest
+
+    lines = _lines(spark, {
+        "landing/store/order_items/d4/g.csv": [
+            "product_id,order_id,line_number,quantity,unit_price,discount_pct",
+            "P1,O1,1,2,3.00,0\r",
+            "P2,O1,2,1,4.00,5\r",
+        ],
+        "landing/store/orders/d4/h.csv": [ORDER_HEADER, "O1,C1,2025-01-01T00:00:00Z,COMPLETED,STORE,EUR"],
+    })
+    landing = os.path.join(scratch_dir, "lines")
+    lines.coalesce(1).write.parquet(landing)
+    table, checkpoint = os.path.join(scratch_dir, "bronze"), os.path.join(scratch_dir, "checkpoint")
+    first = ingest.ingest_store_deliveries(spark, landing, "order_items", table, checkpoint)
+    again = ingest.ingest_store_deliveries(spark, landing, "order_items", table, checkpoint)
+    assert again.rows_added == 0 and first.batches == 1
+    rows = sorted(ingest.read_bronze(spark, table, "order_items").collect(), key=lambda r: r.line_number)
+    assert [(r.order_id, r.line_number, r.product_id, r.unit_price) for r in rows] == [
+        ("O1", "1", "P1", "3.00"), ("O1", "2", "P2", "4.00")]
+    assert all(r._rescued_data is None for r in rows)
