@@ -48,9 +48,14 @@ def materialize(df):
     """Cut the lineage of a result that several later steps read.
 
     Uses a reliable checkpoint in the shared checkpoint folder, so a lost
-    executor does not force a recomputation from the raw input.
+    executor does not force a recomputation from the raw input.  A session
+    without a checkpoint folder keeps the lineage (later steps recompute);
+    no machine-local folder is ever made up for it.
     """
-    shared_dir(df.sparkSession)
+    try:
+        shared_dir(df.sparkSession)
+    except RuntimeError:
+        return df
     return df.checkpoint(eager=True)
 
 
