@@ -3,10 +3,10 @@
 Each source should contribute a given number of words.  The target over the
 source's size is the expected number of copies of each of its documents; its
 fraction must be rounded so that the source's total still comes out.  Pivotal
-rounding lets two documents play for their fractions: one gets a whole copy
-or none, the other carries what is left.  Groups of documents of similar size
-play first, then what they left over meets in ever larger groups, up a tree,
-until one document per source remains.
+rounding lets two documents play for their fractions: one ends with a whole
+copy or none, the other carries what is left.  Groups of documents of similar
+size play first, then what they left over meets in ever larger groups, up a
+tree, until one document per source remains.
 """
 
 from __future__ import annotations
@@ -55,34 +55,41 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], limit: int) -> Data
 
 
 def play(state: Column, other: Column, seed: int) -> Column:
-    """Let the open document and the next one play; one of them is decided."""
-    first = state["open"]
-    total = first["part"] + other["part"]
-    draw = F.pmod(F.xxhash64(first["unit"], other["unit"], F.lit(seed)), F.lit(1 << 50)) / F.lit(float(1 << 50))
-    small = total < 1
-    # Below one in sum, one document takes the sum and the other none; from one on, one takes a whole copy.
-    first_goes_on = F.when(small, draw * total < first["part"]).otherwise(
-        draw * (2 - total) < 1 - first["part"]
-    )
-    left = F.when(small, total).otherwise(total - 1)
-    goes_on = F.when(first_goes_on, first["unit"]).otherwise(other["unit"])
-    decided = F.when(first_goes_on, other["unit"]).otherwise(first["unit"])
-    return F.struct(
-        F.struct(goes_on.alias("unit"), left.alias("part")).alias("open"),
-        F.concat(state["done"], F.array(F.struct(decided.alias("unit"), (~small).cast("int").alias("extra")))).alias("done"),
-    )
+    """Let the open document and the next one play; one of them is decided.
+
+    Words move from one to the other until either has a whole copy or none.
+    Chance picks the direction such that each fraction is right on average,
+    and the words that both are expected to bring stay the same.
+    """
+    mine, its = state["open"], other
+    up = F.least(mine["size"] * (1 - mine["part"]), its["size"] * its["part"])
+    down = F.least(mine["size"] * mine["part"], its["size"] * (1 - its["part"]))
+    draw = F.pmod(F.xxhash64(mine["unit"], its["unit"], F.lit(seed)), F.lit(1 << 50)) / F.lit(float(1 << 50))
+
+    def after(moved: Column, mine_decided: Column, taken_if_mine: int) -> Column:
+        """State once ``moved`` words have gone to the open document."""
+        goes_on = F.when(
+            mine_decided, F.struct(its["size"].alias("size"), its["unit"].alias("unit"), (its["part"] - moved / its["size"]).alias("part"))
+        ).otherwise(F.struct(mine["size"].alias("size"), mine["unit"].alias("unit"), (mine["part"] + moved / mine["size"]).alias("part")))
+        decided = F.struct(
+            F.when(mine_decided, mine["unit"]).otherwise(its["unit"]).alias("unit"),
+            F.when(mine_decided, F.lit(taken_if_mine)).otherwise(F.lit(1 - taken_if_mine)).alias("extra"),
+        )
+        return F.struct(goes_on.alias("open"), F.concat(state["done"], F.array(decided)).alias("done"))
+
+    gains = after(up, mine["size"] * (1 - mine["part"]) <= its["size"] * its["part"], 1)
+    gives = after(-down, mine["size"] * mine["part"] <= its["size"] * (1 - its["part"]), 0)
+    return F.when(draw * (up + down) < down, gains).otherwise(gives)
 
 
 def settle(parts: DataFrame, seed: int) -> DataFrame:
     """One level of the tree: play within each group; one document per group stays open."""
-    groups = parts.groupBy("source", "slot").agg(F.sort_array(F.collect_list(F.struct("size", "unit", "part"))).alias("rows"))
-    head = F.col("rows")[0]
-    start = F.struct(
-        F.struct(head["unit"].alias("unit"), head["part"].alias("part")).alias("open"),
-        F.array().cast("array<struct<unit:bigint,extra:int>>").alias("done"),
-    )
+    entry = F.struct(F.greatest(F.col("size").cast("double"), F.lit(1.0)).alias("size"), "unit", "part")
+    # Large documents play first, so what stays open at the end is small.
+    rows = F.sort_array(F.collect_list(entry), asc=False)
+    start = F.struct(F.col("rows")[0].alias("open"), F.array().cast("array<struct<unit:bigint,extra:int>>").alias("done"))
     result = F.aggregate(F.slice("rows", 2, F.size("rows")), start, lambda state, other: play(state, other, seed))
-    return groups.select("source", "slot", head["size"].alias("size"), result.alias("result"))
+    return parts.groupBy("source", "slot").agg(rows.alias("rows")).select("source", "slot", result.alias("result"))
 
 
 def round_parts(units: DataFrame, seed: int) -> DataFrame:
@@ -106,9 +113,7 @@ def round_parts(units: DataFrame, seed: int) -> DataFrame:
     while True:
         settled = stored(settle(level, seed))
         decided.append(settled.select(F.explode("result.done").alias("d")).select("d.unit", "d.extra"))
-        level = settled.select(
-            "source", F.floor(F.col("slot") / FAN).alias("slot"), "size", "result.open.unit", "result.open.part"
-        )
+        level = settled.select("source", F.floor(F.col("slot") / FAN).alias("slot"), "result.open.*")
         if slots <= 1:
             break
         slots = -(-slots // FAN)
