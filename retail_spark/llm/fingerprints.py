@@ -35,7 +35,7 @@ def windows(text: Column) -> Column:
     paragraphs = F.transform(F.split(text, "\n"), lambda p: F.split(p, " "))
     return F.flatten(F.transform(
         paragraphs, lambda ws: F.transform(ws, lambda w, i: F.xxhash64(w, F.get(ws, i + 1), F.get(ws, i + 2)))
-    ))
+    ))
 
 
 def exact_lane(paragraphs: Column, lane: int) -> Column:
@@ -71,11 +71,11 @@ def as_text(print_: Column) -> Column:
 
 def steps(print_: Column) -> Column:
     """For each hash bit, how many more windows have it set than not."""
-    per_word = lambda word: F.array(*[
+    per_word = lambda word: F.array(*[
         # Counts are known modulo a power of two; the surplus lies around zero.
         F.pmod(F.shiftright(word, FIELD_BITS * i).bitwiseAND(F.lit((1 << FIELD_BITS) - 1)) * 2 - print_[0] + (1 << FIELD_BITS), F.lit(2 << FIELD_BITS)) - (1 << FIELD_BITS)
         for i in range(FIELDS)
-    ])
+    ])
     return F.flatten(F.transform(F.slice(print_, 2 + EXACT_LANES, WORDS), per_word))
 
 
@@ -84,7 +84,7 @@ def likeness(one: Column, other: Column) -> Column:
 
     An estimate of the shared part of all three-word windows, off by about 0.15.
     """
-    total = lambda values: F.aggregate(values, F.lit(0.0), lambda t, v: t + v)
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda t, v: t + v)
     a, b = steps(one), steps(other)
     both = total(F.zip_with(a, b, lambda x, y: (x * y).cast("double")))
     squares = total(F.transform(F.concat(a, b), lambda x: (x * x).cast("double")))

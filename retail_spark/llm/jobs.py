@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language_model, mixing
+from . import fingerprints, language_model, mixing, near_duplicates, packing, private_data, quality, search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +30,46 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document enters a mix in which sources weigh 1, 2, 3 and so on in turn."""
     mix = mixing.plan_mix(table(spark, folder, "documents"))
     return mix.select("doc_id", "source", "size", "source_size", "target", "copies", "taken")
+
+
+def top_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match best by words, for every fiftieth document."""
+    docs = table(spark, folder, "documents")
+    return search.search(docs, docs.where(F.col("doc_id") % 50 == 0))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document as the labels see it; labels of a fifth of them are held out."""
+    held_out = fold(5) == 0
+    scored = quality.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"), held_out)
+    good = (F.col("quality_score") >= quality.KEEP_FROM).cast("int")
+    return scored.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("quality_score").alias("score"), good.alias("predicted")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document is in."""
+    return near_duplicates.find_groups(table(spark, folder, "documents"))
+
+
+def padded_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The padded batch and place of each piece of each document."""
+    return packing.pack(table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, and how alike they are."""
+    return fingerprints.compare_with_edits(table(spark, folder, "documents"))
+
+
+def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the strict matches."""
+    found = private_data.find_private_data(table(spark, folder, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, private_data.KINDS),
+        F.sha2(private_data.as_text(F.col("strict")).cast("binary"), 256).alias("base_sha256"),
+        private_data.as_text(F.col("spans")).alias("spans"),
+    )

@@ -257,7 +257,7 @@ def score(texts: pa.Table, answers: pa.Table, train: int, distinct: int) -> pa.T
         "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": tokens, "n_known": known,
         "train_tokens": np.full(n, train), "base_score": base, "score": total,
         "bits_per_byte": -total / np.log10(2) / size,
-    })
+    })
 
 
 def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:

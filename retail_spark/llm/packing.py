@@ -66,7 +66,7 @@ def pack(docs: DataFrame, longest: int = LONGEST, buckets: int = BUCKETS, batch_
         docs.select("doc_id", word_count(text_of(docs)).alias("size"))
         .select("doc_id", "size", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)).alias("piece"))
         .select("doc_id", "piece", (F.col("piece") * longest).alias("first_word"), F.least(F.col("size") - F.col("piece") * longest, F.lit(longest)).alias("n_words"))
-    )
+    )
     histogram = sorted((r["n_words"], r["count"]) for r in rows.groupBy("n_words").count().collect())
     bounds = best_bounds(np.array([n for n, _ in histogram]), np.array([c for _, c in histogram]), buckets)
     if not bounds:
@@ -88,4 +88,4 @@ def pack(docs: DataFrame, longest: int = LONGEST, buckets: int = BUCKETS, batch_
             "doc_id", "piece", "first_word", "n_words", "padded_to",
             F.floor(F.col("number") / each).alias("batch"), (F.col("number") % each).cast("int").alias("place"),
         )
-    )
+    )

@@ -74,7 +74,7 @@ def located(text: Column, pattern: str, kind: str) -> Column:
         span = F.struct(
             F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), row["value"].alias("value"),
             F.right(row["gap"], F.lit(NEAR)).alias("before"), F.left(row["rest"], F.lit(NEAR)).alias("after"),
-        )
+        )
         return F.when(row["value"].isNull(), state).otherwise(
             F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
         )
@@ -151,7 +151,7 @@ def votes(span: Column, strict: Column) -> dict[str, Column]:
 
 def features(span: Column) -> Column:
     """Form and neighbours of a span, as short labels that start with its kind."""
-    edge = lambda side: F.when(side == "", "edge").when(F.regexp_like(side, F.lit(r"^\s$")), "blank").when(F.regexp_like(side, F.lit(r"^[\p{L}\p{N}]$")), "word").otherwise("mark")
+    edge = lambda side: F.when(side == "", "edge").when(F.regexp_like(side, F.lit(r"^\s$")), "blank").when(F.regexp_like(side, F.lit(r"^[\p{L}\p{N}]$")), "word").otherwise("mark")
     count = F.length(digits(span["value"]))
     parts = {
         "before": edge(F.right(span["before"], F.lit(1))),
@@ -196,7 +196,7 @@ def train(docs: DataFrame) -> dict[str, float]:
             F.transform("strict", lambda s: F.struct(s.alias("span"), F.lit(True).alias("is_strict"))),
             F.transform(candidates(F.col("text"), F.col("strict")), lambda s: F.struct(s.alias("span"), F.lit(False).alias("is_strict"))),
         )).alias("row")
-    ).select("row.*")
+    ).select("row.*")
     cast = votes(F.col("span"), F.col("is_strict"))
     rows = (
         both.select(F.col("span.kind").alias("kind"), F.array(*[cast[x] for x in LABELERS]).alias("votes"), features(F.col("span")).alias("features"), "is_strict")
@@ -231,7 +231,7 @@ def accepted(span: Column, model: dict[str, float]) -> Column:
     if not model:
         return F.lit(False)
     odds = F.create_map(*[F.lit(x) for pair in model.items() for x in pair])
-    weigh = lambda total, label: total + F.coalesce(odds[label], F.lit(0.0))
+    weigh = lambda total, label: total + F.coalesce(odds[label], F.lit(0.0))
     return F.aggregate(F.concat(F.array(span["kind"]), features(span)), F.lit(0.0), weigh) >= log(ACCEPT / (1 - ACCEPT))
 
 
@@ -245,8 +245,8 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     """
     model = train(docs)
     place = {k: i for i, k in enumerate(KINDS)}
-    bare = lambda spans: F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    ordered = lambda spans: F.transform(
+    bare = lambda spans: F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    ordered = lambda spans: F.transform(
         F.sort_array(F.transform(spans, lambda s: F.struct(by_kind(s["kind"], {k: F.lit(i) for k, i in place.items()}), s["start"], s["end"], s["kind"].alias("kind")))),
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
     )
@@ -282,4 +282,4 @@ def mask_private_data(docs: DataFrame) -> DataFrame:
     text = F.when(F.size("spans") > 0, masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
     return found.select("row.*", text.alias("text_masked")).select(*[
         F.col("text_masked").alias("text") if name == "text" else F.col(name) for name in docs.columns
-    ])
+    ])

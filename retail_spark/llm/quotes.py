@@ -56,7 +56,7 @@ def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = pa.list_(pa.int64())
         yield pa.RecordBatch.from_pydict({
             "id": batch["id"], "sent": batch["sent"], "own": pa.array(own, pa.string()), "has": pa.array(has, keys), "wants": pa.array(wants, keys),
-        })
+        })
 
 
 def conversations(messages: DataFrame) -> DataFrame:
@@ -89,15 +89,15 @@ def conversations(messages: DataFrame) -> DataFrame:
         further = open_.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
         every = further if not closed else further.unionByName(
             closed[0].select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        )
+        )
         moved = stored(open_.join(every, "top", "left"))
         ended = moved.where("next is null").select("id", "top", "depth")
         closed = [stored(ended.unionByName(closed[0]) if closed else ended)]
         open_ = moved.where("next is not null").select("id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"))
     linked = single.join(parents, "id", "left").join(closed[0], "id", "left") if closed else single.withColumns(
         {"parent": F.lit(None).cast("string"), "top": F.lit(None).cast("string"), "depth": F.lit(None).cast("int")}
-    )
+    )
     return linked.select(
         F.coalesce("top", "id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
         F.col("id").alias("message_id"), F.col("parent").alias("parent_id"), "sent", F.col("own").alias("text"),
-    )
+    )

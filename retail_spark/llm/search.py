@@ -186,11 +186,11 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     indexed = rows.select(
         F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("is_query"), "id", "text",
         F.lit(None).cast("array<long>").alias("terms"), F.lit(None).cast("array<double>").alias("weights"),
-    )
+    )
     posed = weighed.select(
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("is_query"), "id", F.lit(None).cast("string").alias("text"),
         F.col("pairs.term").alias("terms"), F.col("pairs.weight").alias("weights"),
-    )
+    )
     dealt = indexed.unionByName(posed).repartition(shards, "shard").sortWithinPartitions("shard", "is_query")
     hits = dealt.mapInArrow(search_shards(max(words, 1) / max(total, 1), top), "query_id long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
