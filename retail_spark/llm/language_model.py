@@ -54,12 +54,15 @@ def tidy(text: str | None) -> bytes:
     return b" ".join((text or "").encode("utf-8", "surrogatepass").lower().split()) + b"\n"
 
 
-def byte_grams(data: np.ndarray) -> np.ndarray:
-    """The gram of every byte; texts follow each other, so a text starts after line feeds."""
-    padded = np.concatenate([np.full(DEPTH, 10, np.uint8), data]).astype(np.uint64)
-    grams = padded[DEPTH:].copy()
+def byte_grams(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The gram of every byte; each text begins as if after line feeds, whatever text lies before it."""
+    grams = data.astype(np.uint64)
     for back in range(1, DEPTH + 1):
-        grams |= padded[DEPTH - back : len(padded) - back] << np.uint64(8 * (DEPTH + 1 - back))
+        context = np.full(len(data), 10, np.uint64)
+        context[back:] = data[: max(0, len(data) - back)]
+        for offset in range(back):
+            context[(starts + offset)[starts + offset < len(data)]] = 10
+        grams |= context << np.uint64(8 * (DEPTH + 1 - back))
     return grams
 
 
@@ -108,9 +111,9 @@ def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
 def ask(table: pa.Table, parts: int) -> pa.Table:
     """The requests of one block: its distinct grams and words with their training counts."""
     grams, words = ([], []), ([], [])
-    for held, rows, data, _ in steps(table["text"].to_pylist(), table["held_out"].to_pylist()):
+    for held, rows, data, starts in steps(table["text"].to_pylist(), table["held_out"].to_pylist()):
         ends = np.full(len(rows), END | WORD_FLAG)
-        for into, keys in ((grams, byte_grams(data)), (words, np.concatenate([word_keys(data)[0], ends]))):
+        for into, keys in ((grams, byte_grams(data, starts)), (words, np.concatenate([word_keys(data)[0], ends]))):
             distinct, count = np.unique(keys, return_counts=True)
             into[0].append(distinct)
             into[1].append(count * (not held))
@@ -245,7 +248,7 @@ def score(texts: pa.Table, answers: pa.Table, train: int, distinct: int) -> pa.T
     tokens, known, size = (np.zeros(n, np.int64) for _ in range(3))
     base, total = np.zeros(n), np.zeros(n)
     for _, rows, data, starts in steps(texts["text"].to_pylist(), texts["held_out"].to_pylist()):
-        total[rows] = np.add.reduceat(lookups[False](byte_grams(data)).astype(np.float64), starts)
+        total[rows] = np.add.reduceat(lookups[False](byte_grams(data, starts)).astype(np.float64), starts)
         size[rows] = np.diff(np.append(starts, len(data)))
         keys, ends = word_keys(data)
         owner = np.concatenate([np.searchsorted(starts, ends, side="right") - 1, np.arange(len(rows))])
