@@ -33,7 +33,7 @@ REGISTERS = BANDS * BAND_ROWS
 #: Masks that order a bucket's texts in different ways; the first in each order is a pivot.
 PIVOT_MASKS = (0, -1, 0x5555555555555555, 0x3333333333333333)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-POINTS = 16  # points of a process that are drawn at once
+POINTS = 64  # points of a process that are drawn at once, at most
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -51,7 +51,7 @@ def windows(text: str, known: dict[str, int]) -> np.ndarray:
     words = text.lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    for word in set(words) - known.keys():
+    for word in [w for w in set(words) if w not in known]:
         known[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
     codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     size = min(WINDOW_WORDS, len(codes))
@@ -88,14 +88,15 @@ def signature(hashes: np.ndarray) -> np.ndarray:
             numbers = np.arange(step + 1, step + drawn + 1, dtype=np.uint64) * GOLDEN
             bits = mix(state[:, None] + numbers)
             times = time[:, None] - np.cumsum(np.log(uniform(bits)), axis=1) / rate[:, None]
-            more = mix(bits + np.uint64(1))
-            register = (more % np.uint64(REGISTERS)).astype(np.int64)
-            height = floor[:, None] + uniform(mix(more)) * (rate[:, None] / REGISTERS)
-            early = (times <= horizon) & (height <= weight[:, None])
-            np.minimum.at(best, register[early], times[early])
-            on = times[:, -1] <= horizon
+            early = times <= horizon
+            # A point lies at some height within its level, and counts only below the window's weight.
+            point = mix(bits[early] + np.uint64(1))
+            height = uniform(mix(point)) * np.repeat(rate / REGISTERS, early.sum(axis=1)) + np.repeat(floor, early.sum(axis=1))
+            inside = height <= np.repeat(weight, early.sum(axis=1))
+            np.minimum.at(best, (point[inside] % np.uint64(REGISTERS)).astype(np.int64), times[early][inside])
+            on = early[:, -1]
             state, time, rate, floor, weight = state[on], times[on, -1], rate[on], floor[on], weight[on]
-            step, drawn = step + drawn, POINTS
+            step, drawn = step + drawn, min(POINTS, 2 + int(REGISTERS * horizon))
         if np.isfinite(best).all():
             return best
         horizon *= 2
