@@ -88,12 +88,19 @@ def published_version(spark: SparkSession, table_root: str) -> str | None:
     return row[0] if row else None
 
 
-def _create(spark: SparkSession, qualified_name: str, location: str, comment: str, layer: str) -> None:
+def _create(
+    spark: SparkSession, qualified_name: str, location: str, comment: str, layer: str, schema: T.StructType | None = None
+) -> None:
+    """Create a table over a folder; with a schema, over all files in it and the folders below."""
     catalog_schema = qualified_name.rsplit(".", 1)[0]
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {catalog_schema}")
     escaped = comment.replace("'", "\\'")
+    columns = "USING parquet"
+    if schema is not None:
+        names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        columns = f"({names}) USING parquet OPTIONS (recursiveFileLookup 'true')"
     spark.sql(
-        f"CREATE TABLE {qualified_name} USING parquet LOCATION '{location}' "
+        f"CREATE TABLE {qualified_name} {columns} LOCATION '{location}' "
         f"COMMENT '{escaped}' TBLPROPERTIES ('quality' = '{layer}')"
     )
 
@@ -119,14 +126,14 @@ def declare(
 
 
 def register(
-    spark: SparkSession, qualified_name: str, location: str, comment: str, layer: str
+    spark: SparkSession, qualified_name: str, location: str, comment: str, layer: str, schema: T.StructType | None = None
 ) -> None:
     """Create the catalog table or repoint it to a new published version."""
     if spark.catalog.tableExists(qualified_name):
         spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {qualified_name}")
     else:
-        _create(spark, qualified_name, location, comment, layer)
+        _create(spark, qualified_name, location, comment, layer, schema)
 
 
 def mark_published(spark: SparkSession, table_root: str, version_path: str) -> None:

@@ -70,13 +70,13 @@ COMMENTS = {
     "bronze_products": "Raw product catalogue records as delivered, with file lineage and rescued data",
     "bronze_orders": "Raw order records as delivered, with file lineage and rescued data",
     "bronze_order_items": "Raw order line records as delivered, with file lineage and rescued data",
-    "silver_customers": "Normalized customer snapshot",
-    "silver_products": "Normalized product snapshot with decimal prices",
-    "silver_orders": "Typed order snapshot, retaining all order statuses",
-    "silver_order_items": "Typed order lines with decimal transaction prices",
-    "silver_integrity_checks": "Key uniqueness, references, and order completeness checks",
-    "gold_sales_lines": "One completed order line with dimensions and rounded net sales",
-    "gold_daily_sales": "Daily completed sales by channel and currency",
-    "gold_product_sales": "Completed sales by product, category, and currency",
-    "gold_customer_sales": "Completed sales by customer, country, and currency",
+    "silver_customers": "Customers after cleaning, one row per distinct record",
+    "silver_products": "Catalogue products after cleaning, prices as exact decimals",
+    "silver_orders": "Orders of every status after cleaning, with UTC order times",
+    "silver_order_items": "Order lines after cleaning, with typed quantities, prices and discounts",
+    "silver_integrity_checks": "Violation count of each cross-table check on the cleaned data",
+    "gold_sales_lines": "Sales fact: lines of completed orders with customer, product and net amount",
+    "gold_daily_sales": "Orders, units and revenue for each day, channel and currency",
+    "gold_product_sales": "Orders, units and revenue for each product and currency",
+    "gold_customer_sales": "Orders, revenue and first and last purchase of each customer and currency",
 }

@@ -8,7 +8,9 @@ measured side is under the threshold) and splits skewed shuffle partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -27,48 +29,13 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
-
-    Lineage cuts and intermediate tables go here, never to a machine-local
-    folder, so that they survive the loss of an executor.
-    """
-    sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(path)
-    return path
-
-
-def materialize(df):
-    """Cut the lineage of a result that several later steps read.
-
-    Uses a reliable checkpoint in the shared checkpoint folder, so a lost
-    executor does not force a recomputation from the raw input.  A session
-    without a checkpoint folder keeps the lineage (later steps recompute);
-    no machine-local folder is ever made up for it.
-    """
-    try:
-        shared_dir(df.sparkSession)
-    except RuntimeError:
-        return df
-    return df.checkpoint(eager=True)
-
-
-def spread(df):
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a result that several later steps read, and return the written table.
 
-    A single large file with one row group is read by one task, and so would
-    be everything pipelined after it.  Large inputs made of many files already
-    yield enough partitions and are left as they are.
+    It goes to the warehouse folder, which every session has and every executor
+    reaches, so a lost executor does not force a recomputation from the raw input.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < target
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
-        return df
-    return df.repartition(target) if narrow else df
+    spark = df.sparkSession
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

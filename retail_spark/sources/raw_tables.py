@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import FIELDS, RESCUED
-from ..session import spread
 
 # Entity -> name of its raw record table in a tables folder.
 RAW_TABLES = {
@@ -40,13 +39,11 @@ def read_raw(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     Only the declared columns are read, so the scan prunes the rest.
     """
     df = spark.read.parquet(table_path(tables_dir, RAW_TABLES[entity]))
-    return spread(
-        df.select(
-            *[F.col(name).cast(T.StringType()).alias(name) for name in FIELDS[entity]],
-            F.lit(None).cast(T.StringType()).alias(RESCUED),
-            F.col("source_file"),
-            F.col("file_time").cast(T.TimestampType()).alias("file_time"),
-        )
+    return df.select(
+        *[F.col(name).cast(T.StringType()).alias(name) for name in FIELDS[entity]],
+        F.lit(None).cast(T.StringType()).alias(RESCUED),
+        F.col("source_file"),
+        F.col("file_time").cast(T.TimestampType()).alias("file_time"),
     )
 
 
@@ -57,11 +54,9 @@ def read_all_raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 def read_delivery_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw text lines of store delivery files: (source_file, line_no, line, file_time)."""
     df = spark.read.parquet(table_path(tables_dir, DELIVERY_LINES))
-    return spread(
-        df.select(
-            "source_file",
-            F.col("line_no").cast(T.LongType()).alias("line_no"),
-            "line",
-            F.col("file_time").cast(T.TimestampType()).alias("file_time"),
-        )
+    return df.select(
+        "source_file",
+        F.col("line_no").cast(T.LongType()).alias("line_no"),
+        "line",
+        F.col("file_time").cast(T.TimestampType()).alias("file_time"),
     )

@@ -4,7 +4,7 @@ A triggered run loads the files that are new since the last run and then
 stops (``availableNow``).  The file source's checkpoint remembers which files
 were loaded, so a rerun without new files adds nothing, a restart after a stop
 neither loses nor repeats rows, and a file edited after it was loaded is not
-read again.  Each micro-batch is written to its own ``batch_id`` folder with
+read again.  Each micro-batch is written to its own folder with
 overwrite, so a batch retried after a failure replaces its first attempt.
 
 ``max_files_per_trigger`` bounds the work of one micro-batch, which also
@@ -13,9 +13,11 @@ bounds the per-file header table of the store delivery load.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,10 +42,28 @@ class LoadResult:
     rows_added: int
 
 
-def _run(query) -> tuple[int, int]:
+class BatchWriter:
+    """Writes each update of a stream to its own folder of a table, and counts the rows.
+
+    A retried update replaces its earlier attempt.  Folder names hold no "=",
+    so that readers don't take them for a partition column.
+    """
+
+    def __init__(self, table_dir: str, records: Callable[[DataFrame], DataFrame]):
+        self.table_dir, self.records = table_dir.rstrip("/"), records
+        self.rows: dict[int, int] = {}
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        written = Observation(f"rows_{uuid.uuid4().hex}")
+        rows = self.records(batch).observe(written, F.count(F.lit(1)).alias("n"))
+        rows.write.mode("overwrite").parquet(f"{self.table_dir}/update-{batch_id}")
+        self.rows[batch_id] = int(written.get["n"])
+
+
+def _run(query, writer: BatchWriter) -> tuple[int, int]:
+    """Wait for a load; the number of its updates and of the rows that it wrote."""
     query.awaitTermination()
-    progress = [p for p in query.recentProgress if p.get("numInputRows") is not None]
-    return len(progress), sum(int(p["numInputRows"]) for p in progress)
+    return len(writer.rows), sum(writer.rows.values())
 
 
 def ingest_csv(
@@ -62,13 +82,12 @@ def ingest_csv(
     ``table_dir`` is the bronze Parquet table; ``checkpoint_dir`` keeps the
     log of loaded files and must be reused by every later run.  Fields are
     bound by header name (see :mod:`retail_spark.sources.csv_files`); each
-    update is written to its own ``batch_id`` folder with overwrite, so a
+    update is written to its own folder with overwrite, so a
     retried update replaces its earlier attempt.
     """
-    query = start_csv_ingest(
-        spark, source_dir, entity, table_dir, checkpoint_dir, source_root, max_files_per_trigger, by_header
+    batches, rows = _run(
+        *start_csv_ingest(spark, source_dir, entity, table_dir, checkpoint_dir, source_root, max_files_per_trigger, by_header)
     )
-    batches, rows = _run(query)
     return LoadResult(entity, table_dir, batches, rows)
 
 
@@ -81,8 +100,8 @@ def ingest_feeds(spark: SparkSession, loads: list[dict]) -> list[LoadResult]:
     """
     started = [(load, start_csv_ingest(spark, **load)) for load in loads]
     results = []
-    for load, query in started:
-        batches, rows = _run(query)
+    for load, running in started:
+        batches, rows = _run(*running)
         results.append(LoadResult(load["entity"], load["table_dir"], batches, rows))
     return results
 
@@ -97,7 +116,7 @@ def start_csv_ingest(
     max_files_per_trigger: int = 1000,
     by_header: bool = True,
 ):
-    """Start the triggered load of :func:`ingest_csv` and return the running query."""
+    """Start the triggered load of :func:`ingest_csv`; the running query and what writes its updates."""
     if by_header:
         stream = csv_files.scan_lines(
             spark.readStream.options(**csv_files.TEXT_OPTIONS)
@@ -105,31 +124,32 @@ def start_csv_ingest(
             .text(source_dir)
         )
 
-        def load_batch(batch: DataFrame, batch_id: int) -> None:
-            lines = csv_files.with_positions(batch)
-            records = csv_files.bind_by_header(lines, entity, source_root, headers_bounded=True)
-            records.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+        def records(batch: DataFrame) -> DataFrame:
+            return csv_files.bind_by_header(csv_files.with_positions(batch), entity, source_root, headers_bounded=True)
 
-        return (
-            stream.writeStream.foreachBatch(load_batch)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True)
-            .start()
+    else:
+        csv_files.prepare_session(spark)
+        stream = (
+            spark.readStream.schema(csv_files.read_schema(entity))
+            .options(**csv_files.CSV_OPTIONS)
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .csv(source_dir)
         )
-    csv_files.prepare_session(spark)
-    stream = (
-        spark.readStream.schema(csv_files.read_schema(entity))
-        .options(**csv_files.CSV_OPTIONS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .csv(source_dir)
-    )
+        stream = csv_files.to_bronze(stream, entity, source_root)
+
+        def records(batch: DataFrame) -> DataFrame:
+            return batch
+
+    writer = BatchWriter(table_dir, records)
+    return _start(stream, writer, checkpoint_dir), writer
+
+
+def _start(stream: DataFrame, writer: BatchWriter, checkpoint_dir: str):
     return (
-        csv_files.to_bronze(stream, entity, source_root)
-        .writeStream.format("parquet")
-        .outputMode("append")
+        stream.writeStream.foreachBatch(writer)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start(table_dir)
+        .start()
     )
 
 
@@ -137,7 +157,7 @@ def read_bronze(spark: SparkSession, table_dir: str, entity: str) -> DataFrame:
     """The bronze table as loaded so far (committed batches only)."""
     cols = list(FIELDS[entity]) + [RESCUED, "source_file", "ingested_at"]
     try:
-        return spark.read.parquet(table_dir).select(*cols)
+        return spark.read.option("recursiveFileLookup", "true").parquet(table_dir).select(*cols)
     except Exception as err:  # nothing loaded yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             from ..schemas import bronze_schema
@@ -159,7 +179,7 @@ def ingest_store_deliveries(
     ``lines_dir`` receives Parquet files of raw delivery lines
     ``(source_file, line_no, line, file_time)``, each holding whole delivery
     files.  Every micro-batch binds fields by header name and rescues what
-    does not fit; it is written to its own ``batch_id`` folder with overwrite,
+    does not fit; it is written to its own folder with overwrite,
     so a retried batch replaces its earlier attempt instead of duplicating it.
     """
     stream = (
@@ -168,17 +188,11 @@ def ingest_store_deliveries(
         .parquet(lines_dir)
     )
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        records = delivery.bind_records(batch, entity).select(
+    def records(batch: DataFrame) -> DataFrame:
+        return delivery.bind_records(batch, entity).select(
             *FIELDS[entity], RESCUED, "source_file", F.current_timestamp().alias("ingested_at")
         )
-        records.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
 
-    query = (
-        stream.writeStream.foreachBatch(load_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    batches, rows = _run(query)
+    writer = BatchWriter(table_dir, records)
+    batches, rows = _run(_start(stream, writer, checkpoint_dir), writer)
     return LoadResult(entity, table_dir, batches, rows)

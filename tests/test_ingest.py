@@ -37,7 +37,7 @@ def _rows(spark, root):
 def test_rerun_new_file_and_edited_file(spark, scratch_dir):
     first = os.path.join(scratch_dir, "landing", "order_items", "d1", "a.csv")
     _write(first, 'O1,1,P1,1,"1,50",0\nO1,1,P1,1,"1,50",0\n')
-    _load(spark, scratch_dir)
+    assert _load(spark, scratch_dir).rows_added == 2
     assert len(_rows(spark, scratch_dir)) == 2
     assert _load(spark, scratch_dir).rows_added == 0
     _write(first, "O9,9,P9,9,9.00,0\n")

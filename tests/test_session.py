@@ -1,37 +1,13 @@
-"""Session helpers: lineage cuts need a shared checkpoint folder, and never invent one."""
+"""Session helpers."""
 
 from __future__ import annotations
 
-from types import SimpleNamespace
-
-import pytest
-
 from retail_spark import session
 
 
-class _Frame:
-    """A stand-in DataFrame whose session names no checkpoint folder."""
-
-    def __init__(self):
-        context = SimpleNamespace(getCheckpointDir=lambda: None)
-        conf = SimpleNamespace(get=lambda key, default=None: default)
-        self.sparkSession = SimpleNamespace(sparkContext=context, conf=conf)
-
-    def checkpoint(self, eager=True):
-        raise AssertionError("no checkpoint without a shared folder")
-
-
-def test_materialize_keeps_lineage_without_checkpoint_folder():
-    frame = _Frame()
-    assert session.materialize(frame) is frame
-
-
-def test_shared_dir_requires_a_setting():
-    with pytest.raises(RuntimeError):
-        session.shared_dir(_Frame().sparkSession)
-
-
-def test_materialize_checkpoints_with_folder(spark):
-    df = spark.range(5)
-    assert session.materialize(df).count() == 5
-    assert spark.sparkContext.getCheckpointDir()
+def test_materialize_reads_back_what_it_wrote(spark):
+    df = spark.range(5).selectExpr("id", "cast(null as string) as note")
+    written = session.materialize(df)
+    assert written.dtypes == df.dtypes
+    assert sorted(written.collect()) == sorted(df.collect())
+    assert all("intermediate" in f for f in written.inputFiles())

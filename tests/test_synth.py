@@ -42,3 +42,21 @@ def test_generated_rows_pass_rules_and_checks(spark):
     checks = integrity.integrity_checks(c["customers"], c["products"], c["orders"], c["order_items"])
     assert checks.where("violation_count > 0").count() == 0
     assert R.CURRENCY == "EUR"
+
+
+def test_products_of_an_order_are_distinct_and_spread_over_the_catalogue(spark):
+    configure(spark)
+    products = synth.products(spark, 30, 7)
+    lines = synth.order_lines(synth.orders(spark, 3000, 50, 7), products, 30, 7).collect()
+    orders = {}
+    for line in lines:
+        orders.setdefault(line.order_id, []).append(int(line.product_id[1:]))
+    assert all(len(set(p)) == len(p) for p in orders.values())
+    pairs = [(p[0], p[1]) for p in orders.values() if len(p) > 1]
+    neighbours = sum(abs(a - b) in (1, 29) for a, b in pairs) / len(pairs)
+    assert 0.03 < neighbours < 0.12  # two of the 29 others
+    drawn = [sum(p.count(i) for p in orders.values()) / len(lines) for i in range(1, 31)]
+    assert all(0.02 < share < 0.05 for share in drawn)
+    assert all(0.2 < sum(len(p) == k for p in orders.values()) / len(orders) < 0.3 for k in range(1, 5))
+    free = sum(line.discount_pct == "0" for line in lines) / len(lines)
+    assert 0.46 < free < 0.54
