@@ -122,8 +122,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     starts = next_starts(rows.groupBy("range").agg(F.min("place").alias("first")), (high + 1 - low >> RANGE_BITS) + 1)
     starts = starts.select("range", F.coalesce("next", F.lit(low if ends["low"] is not None else high + 1)).alias("next"))
     # The first text of each range, for the last document of the range before.
-    heads = rows.select("place", F.col("text").alias("head")).join(starts.select(F.col("next").alias("place")).distinct(), "place")
-    heads = heads.groupBy("place").agg(F.min("head").alias("head")).withColumnRenamed("place", "next")
+    heads = rows.groupBy("range").agg(F.min(F.struct("place", "text")).alias("first"))
+    heads = heads.select(F.col("first.place").alias("next"), F.col("first.text").alias("head"))
     order = Window.partitionBy("range").orderBy("place", "text")
     return (
         with_fingerprint(rows, "text", "own")
