@@ -191,7 +191,7 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("is_query"), "id", F.lit(None).cast("string").alias("text"),
         F.col("pairs.term").alias("terms"), F.col("pairs.weight").alias("weights"),
     )
-    dealt = indexed.unionByName(posed).repartition(shards, "shard").sortWithinPartitions("shard", "is_query")
+    dealt = indexed.unionByName(posed).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "is_query")
     hits = dealt.mapInArrow(search_shards(max(words, 1) / max(total, 1), top), "query_id long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= top).select("query_id", "rank", "doc_id", "score")
