@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 
 @dataclass(frozen=True)
 class PipelineConfig:
@@ -27,6 +29,11 @@ class PipelineConfig:
     source_root: str | None = None
     max_files_per_trigger: int = 1000
 
+    @classmethod
+    def in_warehouse(cls, spark: SparkSession, source_path: str) -> PipelineConfig:
+        """Tables kept in the session's warehouse folder, which every executor reaches."""
+        return cls(source_path, os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "sales"))
+
     def schema_of(self, layer: str) -> str:
         return {"bronze": self.bronze_schema, "silver": self.silver_schema, "gold": self.gold_schema}[layer]
 

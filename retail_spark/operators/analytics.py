@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .. import session
 from ..functions.money import exact_net_amount, gross_amount, net_amount
 from ..functions.parse import month_start, parse_instant, trim_spaces, utc_date
 
@@ -314,3 +315,70 @@ def approx_top_products(facts: DataFrame, support: float = 0.0075) -> DataFrame:
     total = rows.agg(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_rows"))
     return counts.where(F.col("approx_rows") >= F.lit(support) * total)
+
+
+def discount_leakage_by_channel(facts: DataFrame) -> DataFrame:
+    """Discount given away per month, channel and currency, from the prices really charged."""
+    gross, net = F.col("gross_amount"), F.col("net")
+    return (
+        facts.where(F.col("net_sales_amount").isNotNull())
+        .groupBy(month_start(F.col("order_date")).alias("month"), "sales_channel", "currency")
+        .agg(
+            F.sum(F.col("quantity") * F.col("unit_price")).cast(SUM_MONEY).alias("gross_amount"),
+            F.sum("net_sales_amount").alias("net"),
+        )
+        .withColumn("discount_amount", (gross - net).cast(SUM_MONEY))
+        .withColumn("discount_share", F.col("discount_amount").cast("double") / F.nullif(gross.cast("double"), F.lit(0.0)))
+        .drop("net")
+    )
+
+
+def products_bought_together(facts: DataFrame) -> DataFrame:
+    """Pairs of products that occur in the same orders, and how much more often than by chance.
+
+    Each order's products are made distinct first; the join pairs products
+    only within an order.
+    """
+    baskets = session.materialize(facts.select("order_id", "product_id").distinct())
+    orders = baskets.agg(F.count_distinct("order_id")).scalar()
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    first = baskets.select("order_id", F.col("product_id").alias("product_a"))
+    second = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = (
+        first.join(second, "order_id")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return (
+        pairs.join(sold.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+        .join(sold.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+        .select(
+            "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+            (F.col("orders_together").cast("double") * orders / by_chance).alias("lift"),
+        )
+    )
+
+
+def store_vs_web_basket(facts: DataFrame) -> DataFrame:
+    """Basket size and value per sales channel and currency.
+
+    Lines and then orders are aggregated by key first, which makes the
+    distinct counts plain counts and spreads a large channel over all tasks.
+    """
+    channel = ["sales_channel", "currency"]
+    return (
+        facts.groupBy(*channel, "order_id", "line_number")
+        .agg(F.sum("net_sales_amount").alias("amount"))
+        .groupBy(*channel, "order_id")
+        .agg(F.count("line_number").alias("lines"), F.sum("amount").alias("amount"))
+        .groupBy(*channel)
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("lines").alias("order_lines"),
+            F.sum("amount").cast(SUM_MONEY).alias("net_sales_amount"),
+        )
+        .withColumn("lines_per_order", F.col("order_lines") / F.col("orders"))
+        .withColumn("value_per_order", F.col("net_sales_amount").cast("double") / F.col("orders"))
+    )

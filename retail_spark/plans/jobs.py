@@ -5,9 +5,10 @@ record tables (``raw_customers``, ``raw_products``, ``raw_orders``,
 ``raw_order_lines``, ``delivery_lines`` as Parquet) and returns the job's
 result as a lazy DataFrame.  Every job reads the whole tables.
 
-Jobs that read one intermediate result several times (the four gold tables of
-a tie-out, the cleaned tables behind nine checks) checkpoint it once in the
-shared checkpoint folder instead of recomputing it per branch.
+The jobs named after a silver or gold table also publish it in the session's
+warehouse, silver only when it passes its rules.  Jobs that read one
+intermediate result several times, such as the four tables of a tie-out, write
+it to the warehouse once.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from ..operators import analytics, clean, integrity, lineage, marts, quality, reconcile
+from ..config import PipelineConfig
+from ..functions import rules
+from ..operators import analytics, clean, customers, forecast, integrity, lineage, marts, quality, reconcile
 from ..sources import delivery, synth
-from ..schemas import RESCUED
-from ..sources.raw_tables import read_delivery_lines, read_raw
+from ..schemas import CHECKS, RESCUED
+from ..sources.raw_tables import bronze_shape, read_delivery_lines, read_raw, table_path
+from . import publish, refresh, validation
 
 # Bronze entity -> report entity name.
 REPORT_NAME = {"customers": "customers", "products": "products", "orders": "orders", "order_items": "order_lines"}
@@ -50,27 +54,38 @@ def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.sales_lines(c["order_items"], c["orders"], c["customers"], c["products"])
 
 
+def _published(spark: SparkSession, tables_dir: str, df: DataFrame, dataset: str, gates: list[rules.Rule]) -> DataFrame:
+    """Write a silver or gold table and publish it when it passes its gates; returns the written rows."""
+    config = PipelineConfig.in_warehouse(spark, tables_dir)
+    return publish.publish_and_read(spark, df, dataset, gates, config, dataset.split("_")[0])
+
+
 # --- silver --------------------------------------------------------------
 
 
+def _silver_table(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
+    gates = rules.ROW_RULES[REPORT_NAME[entity]]()
+    return _silver(_published(spark, tables_dir, _clean(spark, tables_dir, entity), f"silver_{entity}", gates), entity)
+
+
 def clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """silver_customers over every loaded customer record."""
-    return _silver(_clean(spark, tables_dir, "customers"), "customers")
+    return _silver_table(spark, tables_dir, "customers")
 
 
 def clean_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """silver_products over every loaded catalogue record."""
-    return _silver(_clean(spark, tables_dir, "products"), "products")
+    return _silver_table(spark, tables_dir, "products")
 
 
 def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """silver_orders over every loaded order record, all statuses."""
-    return _silver(_clean(spark, tables_dir, "orders"), "orders")
+    return _silver_table(spark, tables_dir, "orders")
 
 
 def clean_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """silver_order_items over every loaded order line."""
-    return _silver(_clean(spark, tables_dir, "order_items"), "order_items")
+    return _silver_table(spark, tables_dir, "order_items")
 
 
 # --- gold ----------------------------------------------------------------
@@ -78,22 +93,22 @@ def clean_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """gold_sales_lines: one enriched row per completed order line."""
-    return _facts(spark, tables_dir)
+    return _published(spark, tables_dir, _facts(spark, tables_dir), "gold_sales_lines", [])
 
 
 def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """gold_daily_sales: completed orders, units and revenue per day, channel, currency."""
-    return marts.daily_sales(_facts(spark, tables_dir))
+    return _published(spark, tables_dir, marts.daily_sales(_facts(spark, tables_dir)), "gold_daily_sales", [])
 
 
 def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """gold_product_sales: completed orders, units and revenue per product and currency."""
-    return marts.product_sales(_facts(spark, tables_dir))
+    return _published(spark, tables_dir, marts.product_sales(_facts(spark, tables_dir)), "gold_product_sales", [])
 
 
 def customer_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """gold_customer_sales: completed orders, first/last date and revenue per customer."""
-    return marts.customer_sales(_facts(spark, tables_dir))
+    return _published(spark, tables_dir, marts.customer_sales(_facts(spark, tables_dir)), "gold_customer_sales", [])
 
 
 def pending_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,13 +122,17 @@ def pending_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def integrity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """silver_integrity_checks: the nine key and reference checks."""
+    return _published(spark, tables_dir, _checks(spark, tables_dir), CHECKS, rules.integrity_rules())
+
+
+def _checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _cleaned(spark, tables_dir)
     return integrity.integrity_checks(c["customers"], c["products"], c["orders"], c["order_items"])
 
 
 def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine checks sorted by name."""
-    return integrity.integrity_report(integrity_checks(spark, tables_dir))
+    return integrity.integrity_report(_checks(spark, tables_dir))
 
 
 def duplicate_customer_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,9 +229,73 @@ def _normalised_lineage(spark: SparkSession, tables_dir: str) -> dict[str, DataF
     }
 
 
+def sender_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of violating rows per sending region and day, to rank senders by delivery quality."""
+    deliveries = spark.read.parquet(table_path(tables_dir, "delivery_files"))
+    return quality.sender_quality_scorecard(_normalised_lineage(spark, tables_dir), deliveries)
+
+
+def quarantine_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish silver and gold from sound records only; returns the records set aside, with reasons."""
+    config = PipelineConfig.in_warehouse(spark, tables_dir)
+    return refresh.quarantine_refresh(spark, config, _cleaned(spark, tables_dir))
+
+
+# --- customers -----------------------------------------------------------
+
+
+def _customer_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All normalised customer records and later updates, repeats included, with lineage."""
+    updates = bronze_shape(spark.read.parquet(table_path(tables_dir, "raw_customer_updates")), "customers")
+    records = _raw(spark, tables_dir, "customers").unionByName(updates)
+    return clean.normalise_customers(records, keep=("source_file", "file_time"))
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each customer record and the period in which it held."""
+    return customers.customer_history(_customer_records(spark, tables_dir))
+
+
+def customer_country_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose country or city changed between versions, with the files and regions that sent them."""
+    deliveries = spark.read.parquet(table_path(tables_dir, "delivery_files"))
+    return customers.customer_country_drift(_customer_records(spark, tables_dir), deliveries)
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each customer bought."""
+    c = _cleaned(spark, tables_dir)
+    return customers.customer_rfm_scores(c["order_items"], c["orders"], c["customers"])
+
+
 # --- analytics -----------------------------------------------------------
 
 
+def discount_leakage_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discount given away per channel and month, to see where promotions cost most."""
+    return analytics.discount_leakage_by_channel(_facts(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought in the same orders, and how much more often than by chance."""
+    return analytics.products_bought_together(_facts(spark, tables_dir))
+
+
+def store_vs_web_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Basket size and value per sales channel, store deliveries included."""
+    return analytics.store_vs_web_basket(_facts(spark, tables_dir).unionByName(_store_facts(spark, tables_dir)))
+
+
+# Last day of complete figures.
+LAST_KNOWN_DAY = "2026-06-30"
+
+
+def sales_forecast(spark: SparkSession, tables_dir: str, last_day: str = LAST_KNOWN_DAY) -> DataFrame:
+    """Daily net sales per channel for the next four weeks, and for the last four known weeks as a test."""
+    return forecast.sales_forecast(marts.daily_sales(_facts(spark, tables_dir)), last_day)
+
+
+
 def country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed sales per customer country, month and currency, with active customers."""
     return analytics.country_sales(_facts(spark, tables_dir))
@@ -393,10 +476,29 @@ def control_totals(
     return reconcile.control_totals(_facts(spark, tables_dir), expected_completed_orders, expected_net_sales)
 
 
+def acceptance_check(
+    spark: SparkSession, tables_dir: str, expected: dict[str, Decimal | int | str] = validation.SAMPLE_FIGURES
+) -> DataFrame:
+    """Every headline figure next to the expected one, and whether it is met."""
+    tables = {}
+    for entity in clean.CLEANERS:
+        raw = _raw(spark, tables_dir, entity)
+        tables |= {f"bronze_{entity}": raw, f"silver_{entity}": clean.CLEANERS[entity](raw)}
+    facts = session.materialize(_facts(spark, tables_dir))
+    tables |= {
+        CHECKS: _checks(spark, tables_dir),
+        "gold_sales_lines": facts,
+        "gold_daily_sales": marts.daily_sales(facts),
+        "gold_product_sales": marts.product_sales(facts),
+        "gold_customer_sales": marts.customer_sales(facts),
+    }
+    return validation.acceptance_check(tables, expected)
+
+
 def revenue_tie_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact and its three summaries carry the same total revenue.
 
-    The fact is checkpointed once and the summaries are built from it.
+    The fact is written once and the summaries are built from it.
     """
     facts = session.materialize(_facts(spark, tables_dir))
     return reconcile.revenue_tie_out(
@@ -420,6 +522,10 @@ def delivery_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily completed store sales from raw store delivery files."""
+    return marts.daily_sales(_store_facts(spark, tables_dir))
+
+
+def _store_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
     lines = read_delivery_lines(spark, tables_dir)
     # Rows with rescued data are kept; a record re-sent under another header
@@ -427,9 +533,8 @@ def store_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     no_payload = {RESCUED: F.lit(None).cast("string")}
     store_orders = clean.clean_orders(delivery.bind_records(lines, "orders").withColumns(no_payload))
     store_lines = clean.clean_order_lines(delivery.bind_records(lines, "order_items").withColumns(no_payload))
-    customers = _clean(spark, tables_dir, "customers")
-    products = _clean(spark, tables_dir, "products")
-    return marts.daily_sales(marts.sales_lines(store_lines, store_orders, customers, products))
+    buyers, products = _clean(spark, tables_dir, "customers"), _clean(spark, tables_dir, "products")
+    return marts.sales_lines(store_lines, store_orders, buyers, products)
 
 
 # --- reference SQL (DuckDB, over the raw tables registered as views) ------
@@ -785,3 +890,75 @@ def synth_order_lines(spark: SparkSession, tables_dir: str, seed: int = 42) -> D
     prods = synth.products(spark, sizes["products"], seed)
     orders = synth.orders(spark, sizes["orders"], sizes["customers"], seed)
     return synth.order_lines(orders, prods, sizes["products"], seed)
+
+# Customer records and updates, normalised, with lineage.
+_RECORDS = "records AS (WITH raw_customers AS (SELECT * FROM raw_customers UNION ALL BY NAME SELECT * FROM raw_customer_updates) " + (
+    clean.CLEAN_CUSTOMERS_SQL.replace("SELECT DISTINCT", "SELECT source_file, file_time,", 1) + ")"
+)
+
+CUSTOMER_HISTORY_SQL = (
+    "WITH " + _RECORDS + """
+, starts AS (
+  SELECT customer_id, customer_name, email, country_code, city, created_at, min(file_time) AS valid_from
+  FROM records WHERE customer_id <> '' GROUP BY ALL
+), kept AS (
+  SELECT * FROM starts QUALIFY row_number() OVER (PARTITION BY customer_id, valid_from
+    ORDER BY customer_name DESC NULLS LAST, email DESC NULLS LAST, country_code DESC NULLS LAST,
+             city DESC NULLS LAST, created_at DESC NULLS LAST) = 1
+)
+SELECT k.*, min(l.valid_from) AS valid_to, count(l.valid_from) = 0 AS is_current
+FROM kept k LEFT JOIN kept l ON l.customer_id = k.customer_id AND l.valid_from > k.valid_from GROUP BY ALL
+"""
+)
+
+CUSTOMER_COUNTRY_DRIFT_SQL = (
+    "WITH " + _RECORDS + """
+, versions AS (
+  SELECT customer_id, country_code, city, min(file_time) AS first_arrival, max(file_time) AS last_arrival,
+         list_sort(list(DISTINCT source_file)) AS source_files
+  FROM records WHERE customer_id <> '' GROUP BY ALL
+)
+SELECT *, coalesce((SELECT list_sort(list(DISTINCT upper(trim(sender_region, ' ')))) FROM delivery_files d
+                    WHERE list_contains(v.source_files, d.source_file) AND sender_region IS NOT NULL), []) AS sender_regions
+FROM versions v WHERE customer_id IN (SELECT customer_id FROM versions GROUP BY ALL HAVING count(*) > 1)
+"""
+)
+
+CUSTOMER_RFM_SCORES_SQL = (
+    _CLEANED_CTES + """
+, pairs AS (
+  SELECT o.customer_id, o.currency, o.order_id, CAST(o.order_timestamp AS DATE) AS day,
+         CAST(quantity AS HUGEINT) * CAST(unit_price * 100 AS HUGEINT) * (10000 - CAST(discount_pct * 100 AS HUGEINT)) AS exact
+  FROM order_lines l JOIN orders o USING (order_id)
+  WHERE order_status = 'COMPLETED' AND o.customer_id IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)
+), totals AS (
+  SELECT customer_id, currency, max(day) AS last_order_date, count(DISTINCT order_id) AS order_count,
+         CAST(sum(sign(exact) * ((abs(exact) + 5000) // 10000)) / 100 AS DECIMAL(28,2)) AS net_sales_amount
+  FROM pairs GROUP BY ALL
+)
+SELECT *,
+  CAST(1 + 5 * (rank() OVER (PARTITION BY currency ORDER BY last_order_date NULLS FIRST) - 1) // count(*) OVER (PARTITION BY currency) AS INT),
+  CAST(1 + 5 * (rank() OVER (PARTITION BY currency ORDER BY order_count NULLS FIRST) - 1) // count(*) OVER (PARTITION BY currency) AS INT),
+  CAST(1 + 5 * (rank() OVER (PARTITION BY currency ORDER BY net_sales_amount NULLS FIRST) - 1) // count(*) OVER (PARTITION BY currency) AS INT)
+FROM totals
+"""
+)
+
+DISCOUNT_LEAKAGE_BY_CHANNEL_SQL = _FACT_CTES + """
+, months AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, sales_channel, currency,
+         CAST(sum(quantity * CAST(unit_price AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS gross, CAST(sum(net_sales_amount) AS DECIMAL(28,2)) AS net
+  FROM sales_lines WHERE net_sales_amount IS NOT NULL GROUP BY ALL
+)
+SELECT month, sales_channel, currency, gross, gross - net, CAST(gross - net AS DOUBLE) / nullif(CAST(gross AS DOUBLE), 0) FROM months
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _FACT_CTES + """
+, n AS (SELECT product_id, count(DISTINCT order_id) AS orders FROM sales_lines GROUP BY ALL)
+SELECT a.product_id, b.product_id, count(DISTINCT a.order_id), any_value(x.orders), any_value(y.orders),
+       CAST(count(DISTINCT a.order_id) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM sales_lines)
+         / (any_value(x.orders) * any_value(y.orders))
+FROM sales_lines a JOIN sales_lines b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN n x ON x.product_id = a.product_id JOIN n y ON y.product_id = b.product_id
+GROUP BY a.product_id, b.product_id
+"""

@@ -10,30 +10,46 @@ dataset and its failing rules.
 
 from __future__ import annotations
 
+import logging
 import os
 import time
+import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.rules import Rule
+from ..schemas import COMMENTS
 
 PUBLISHED_MARKER = "_published"
 
+log = logging.getLogger(__name__)
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder exists, on the local disk or any file system Spark reads."""
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.exists(path)
+
+def latest_entry(spark: SparkSession, journal: str) -> tuple[int, str] | None:
+    """Number and text of the last entry of a journal folder, or None where there is no journal.
+
+    Spark looks for the folder, so a path without a scheme means the same file
+    system as everywhere else.
+    """
     try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return False
+        entries = spark.read.schema("number long, entry string").json(journal)
+        row = entries.agg(F.max(F.struct("number", "entry")).alias("last")).first()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
         raise
+    return tuple(row["last"]) if row["last"] else None
+
+
+def append_entry(spark: SparkSession, journal: str, entry: str) -> None:
+    """Add an entry after the last one; its order does not depend on any clock."""
+    last = latest_entry(spark, journal)
+    number = last[0] + 1 if last else 1
+    spark.createDataFrame([(number, entry)], "number long, entry string").coalesce(1).write.mode("append").json(journal)
 
 
 class QualityGateError(RuntimeError):
@@ -61,7 +77,7 @@ class StagedVersion:
 
 
 def new_version_path(table_root: str) -> str:
-    return os.path.join(table_root, f"v-{time.strftime('%Y%m%dT%H%M%S')}-{time.time_ns() % 1_000_000_000:09d}")
+    return os.path.join(table_root, f"v-{uuid.uuid4().hex}")
 
 
 def stage(df: DataFrame, dataset: str, table_root: str, rules: list[Rule]) -> StagedVersion:
@@ -81,11 +97,8 @@ def stage(df: DataFrame, dataset: str, table_root: str, rules: list[Rule]) -> St
 
 def published_version(spark: SparkSession, table_root: str) -> str | None:
     """The version folder last published for a dataset, if any."""
-    marker = os.path.join(table_root, PUBLISHED_MARKER)
-    if not path_exists(spark, marker):
-        return None
-    row = spark.read.text(marker).orderBy(F.col("value").desc()).first()
-    return row[0] if row else None
+    last = latest_entry(spark, os.path.join(table_root, PUBLISHED_MARKER))
+    return last[1] if last else None
 
 
 def _create(
@@ -138,8 +151,7 @@ def register(
 
 def mark_published(spark: SparkSession, table_root: str, version_path: str) -> None:
     """Record the accepted version on disk so a new session finds it."""
-    marker = os.path.join(table_root, PUBLISHED_MARKER)
-    spark.createDataFrame([(version_path,)], "value string").coalesce(1).write.mode("append").text(marker)
+    append_entry(spark, os.path.join(table_root, PUBLISHED_MARKER), version_path)
 
 
 def publish(
@@ -165,3 +177,19 @@ def publish(
         register(spark, qualified_name, staged.path, comment, layer)
         mark_published(spark, table_root, staged.path)
     return staged
+
+
+def publish_and_read(spark: SparkSession, df: DataFrame, dataset: str, rules: list[Rule], config, layer: str) -> DataFrame:
+    """Publish a dataset when it passes its rules, and return the written rows either way.
+
+    A failed gate is logged with the dataset and its rules; the version
+    published before stays readable by name.
+    """
+    name, root = config.qualified_name(dataset, layer), config.table_root(dataset)
+    try:
+        staged = publish(spark, df, dataset, root, rules, name, COMMENTS[dataset], layer)
+    except QualityGateError as err:
+        log.error("%s", err)
+        declare(spark, name, df.schema, root, COMMENTS[dataset], layer)
+        staged = err.staged
+    return spark.read.schema(df.schema).parquet(staged.path)

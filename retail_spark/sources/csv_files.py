@@ -56,13 +56,24 @@ def prepare_session(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
 
 
-def relative_path(path: Column, source_root: str | None) -> Column:
-    """File path relative to ``source_root`` (the full path when no root is given)."""
-    if not source_root:
-        return path
-    root = source_root.rstrip("/") + "/"
-    at = F.instr(path, root)
-    return F.when(at > 0, path.substr(at + F.lit(len(root)), F.lit(1 << 30))).otherwise(path)
+# Spark keeps the name of a file in a folder of this form when it writes rows partitioned by source_file.
+_NAMED_FOLDER = "/source_file=([^/]+)/[^/]*$"
+
+
+def delivered_name(path: Column, source_root: str | None) -> Column:
+    """Name under which a file was delivered.
+
+    That is the name in its ``source_file=...`` folder, if it lies in one, else
+    its path relative to ``source_root`` (the full path when no root is given).
+    """
+    named = F.regexp_extract(path, _NAMED_FOLDER, 1)
+    name = path
+    if source_root:
+        root = source_root.rstrip("/") + "/"
+        at = F.instr(path, root)
+        name = F.when(at > 0, path.substr(at + F.lit(len(root)), F.lit(1 << 30))).otherwise(path)
+    # Escaped once as a folder name and once more as a path.
+    return F.when(named != "", F.url_decode(F.url_decode(named))).otherwise(name)
 
 
 def to_bronze(df: DataFrame, entity: str, source_root: str | None = None) -> DataFrame:
@@ -71,7 +82,7 @@ def to_bronze(df: DataFrame, entity: str, source_root: str | None = None) -> Dat
     return df.select(
         *[F.col(name) for name in FIELDS[entity]],
         rescued.alias(RESCUED),
-        relative_path(F.col("_metadata.file_path"), source_root).alias("source_file"),
+        delivered_name(F.col("_metadata.file_path"), source_root).alias("source_file"),
         F.current_timestamp().alias("ingested_at"),
     )
 
@@ -122,7 +133,7 @@ def bind_by_header(
         *delivery.bind_fields(
             delivery.split_raw(F.col("_text")), header, F.col("_text"), FIELDS[entity], keep_quoted_empty=True
         ),
-        relative_path(F.col("_path"), source_root).alias("source_file"),
+        delivered_name(F.col("_path"), source_root).alias("source_file"),
         F.current_timestamp().alias("ingested_at"),
     )
 
@@ -143,18 +154,22 @@ def read_csv_batch(
     return to_bronze(df, entity, source_root)
 
 
+# Text is written as is, without trimming, and quoted only when needed.
+WRITE_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def write_entity_csv(df: DataFrame, target_dir: str) -> None:
     """Write rows as UTF-8 CSV with a header line, comma separators and LF ends.
 
     Text is written as is and quoted only when needed; an empty string is
     written as ``""`` and NULL as an empty field, so a reload keeps both.
     """
-    (
-        df.write.mode("overwrite")
-        .option("header", "true")
-        .option("encoding", "UTF-8")
-        .option("lineSep", "\n")
-        .option("quote", '"')
-        .option("escape", '"')
-        .csv(target_dir)
-    )
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(target_dir)

@@ -38,7 +38,11 @@ def read_raw(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     record already fits its schema), ``source_file`` and ``file_time``.
     Only the declared columns are read, so the scan prunes the rest.
     """
-    df = spark.read.parquet(table_path(tables_dir, RAW_TABLES[entity]))
+    return bronze_shape(spark.read.parquet(table_path(tables_dir, RAW_TABLES[entity])), entity)
+
+
+def bronze_shape(df: DataFrame, entity: str) -> DataFrame:
+    """Captured records with the columns of :func:`read_raw`."""
     return df.select(
         *[F.col(name).cast(T.StringType()).alias(name) for name in FIELDS[entity]],
         F.lit(None).cast(T.StringType()).alias(RESCUED),

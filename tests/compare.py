@@ -7,7 +7,7 @@ import os
 from collections import Counter
 from decimal import Decimal
 
-RAW_TABLES = ("raw_customers", "raw_products", "raw_orders", "raw_order_lines", "delivery_lines")
+RAW_TABLES = ("raw_customers", "raw_products", "raw_orders", "raw_order_lines", "delivery_lines", "raw_customer_updates", "delivery_files")
 
 
 def _norm(v):
