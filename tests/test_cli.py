@@ -7,6 +7,8 @@ import os
 from retail_spark.__main__ import main
 
 from .conftest import data_dir
+from .fixtures import ROWS
+from .test_incremental import _write
 
 
 def test_job_command_writes_parquet(spark, scratch_dir):
@@ -15,3 +17,21 @@ def test_job_command_writes_parquet(spark, scratch_dir):
     written = spark.read.parquet(out)
     assert written.columns == ["order_date", "sales_channel", "currency", "order_count", "units_sold", "net_sales_amount"]
     assert written.count() == 1024
+
+
+def test_accept_compares_published_tables(spark, scratch_dir):
+    for entity, rows in ROWS.items():
+        _write(scratch_dir, entity, "d1.csv", rows)
+    names = ["--bronze-schema", "cli_bronze", "--silver-schema", "cli_silver", "--gold-schema", "cli_gold"]
+    landing, store = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "store")
+    assert main(["refresh", "--source", landing, "--store", store, *names]) == 0
+    assert spark.table("cli_gold.gold_sales_lines").count() == 4
+    assert main(["accept", *names]) == 1
+
+    figures = {f"{layer}_{entity}": 0 for layer in ("bronze", "silver") for entity in ROWS}
+    for name in figures:
+        figures[name] = spark.table(f"cli_{name.split('_')[0]}.{name}").count()
+    figures |= {row.check_name: 0 for row in spark.table("cli_silver.silver_integrity_checks").collect()}
+    figures |= {"completed_order_count": 3, "net_sales_amount": "51.03"}
+    expect = [x for name, value in figures.items() for x in ("--expect", f"{name}={value}")]
+    assert main(["accept", *names, *expect]) == 0
