@@ -9,13 +9,17 @@ early points can win, a process ends at its first late point, which for most
 windows of a long text is the very first.
 
 Equal texts are joined first, so a text with many copies is compared once.
-Texts that agree on a whole band of registers meet in a bucket, each is compared
-there with the bucket's pivots rather than with all others, the bags decide
-exactly, and linked texts form groups.
+Texts that agree on a whole band of registers meet in a bucket, the bags decide
+exactly, and linked texts form groups.  Each text is first compared with a few
+pivots of its buckets, which joins large groups of copies with little work.
+Where a bucket still holds texts of different groups, these texts are compared
+with all that share one of their rarest windows.  Two texts that are alike
+always share one, so a passage that many texts hold hides no link.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +38,7 @@ REGISTERS = BANDS * BAND_ROWS
 PIVOT_MASKS = (0, -1, 0x5555555555555555, 0x3333333333333333)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 POINTS = 64  # points of a process that are drawn at once, at most
+SLOTS = 1 << 20  # counters that tell rare windows from frequent ones
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -148,26 +153,130 @@ def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(keep, pa.bool_())).select(["node", "other"])
 
 
-def linked(texts: DataFrame) -> DataFrame:
-    """Verified links (``node``, ``other``) between different texts (``doc_id``, ``node``, ``text``)."""
+def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many windows fall on each counter."""
+    total = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        found = np.frombuffer(b"".join(batch["bag"].to_pylist()), np.uint32)
+        total += np.bincount(found % SLOTS, minlength=SLOTS)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_pydict({"slot": used, "n": total[used]})
+
+
+def rarest_windows(counts: np.ndarray):
+    """A function that lists as many of each text's rarest windows as two texts that are alike need to share one.
+
+    All texts order windows alike.  The shorter text of a pair needs fewer of
+    them, which are marked as ``early``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, sizes, places, early = [], [], [], []
+            for bag in batch["bag"].to_pylist():
+                every = np.frombuffer(bag, np.uint32)
+                size = len(every)
+                needed = size - math.ceil(LIKENESS * size - 1e-6) + 1
+                needed_if_shorter = size - math.ceil(2 * LIKENESS / (1 + LIKENESS) * size - 1e-6) + 1
+                found.append(every[np.argsort(counts[every % SLOTS], kind="stable")[:needed]])
+                sizes.append(np.full(needed, size))
+                places.append(np.arange(needed))
+                early.append(np.arange(needed) < needed_if_shorter)
+            if found:
+                times = [len(x) for x in found]
+                rows = np.repeat(np.arange(len(found)), times)
+                yield pa.RecordBatch.from_pydict({
+                    "node": batch["node"].take(pa.array(rows)), "group": batch["group"].take(pa.array(rows)),
+                    "window": np.concatenate(found).astype(np.int64), "size": np.concatenate(sizes),
+                    "place": np.concatenate(places), "early": np.concatenate(early),
+                })
+
+    return run
+
+
+def verified(pairs: DataFrame, bag: DataFrame) -> DataFrame:
+    """The pairs (``node``, ``other``) whose texts are alike by their bags."""
+    links = (
+        pairs.join(bag.select("node", "bag"), "node")
+        .join(bag.select(F.col("node").alias("other"), F.col("bag").alias("other_bag")), "other")
+        .mapInArrow(alike, "node long, other long")
+    )
+    return links.distinct()  # ids that repeat can bring a text twice
+
+
+def in_order(pairs: DataFrame) -> DataFrame:
+    """Each pair once, with the smaller node first."""
+    return pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
+
+
+def shared_windows(bag: DataFrame) -> DataFrame:
+    """The rarest windows of each text (``node``, ``group``, ``bag``)."""
+    counted = bag.mapInArrow(count_windows, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    return bag.mapInArrow(rarest_windows(counts), "node long, group long, window long, size long, place long, early boolean")
+
+
+def pivot_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs of each text with the pivots of its windows that are in other groups."""
+    # Texts that share many windows meet other pivots at each.
+    pivots = [F.min(F.struct(F.xxhash64("node", "window", F.lit(m)), "node", "group")) for m in PIVOT_MASKS]
+    chosen = rows.groupBy("window").agg(F.min("group").alias("low"), F.max("group").alias("high"), *[p.alias(f"p{i}") for i, p in enumerate(pivots)])
+    chosen = chosen.where("low < high").select("window", F.array(*[F.struct(f"p{i}.node", f"p{i}.group") for i in range(len(pivots))]).alias("pivots"))
+    apart = F.filter("pivots", lambda p: p["group"] != F.col("group"))
+    return in_order(rows.join(chosen, "window").select("node", F.explode(apart).alias("pivot")).select("node", F.col("pivot.node").alias("other")))
+
+
+def pairs_across(rows: DataFrame) -> DataFrame:
+    """All pairs of texts in different groups that can be alike by their rarest windows."""
+    # Of two groups that share a window, one isn't its largest: only texts outside the largest look for others.
+    shares = rows.groupBy("window", "group").agg(F.count("*").alias("n"))
+    mixed = shares.groupBy("window").agg(F.count("*").alias("groups"), F.max_by("group", F.struct("n", "group")).alias("largest"))
+    rows = stored(rows.join(mixed.where("groups > 1").select("window", "largest"), "window"))
+    one, other = rows.where("group != largest").alias("a"), rows.alias("b")
+    col = F.col
+    can_be_alike = (
+        (col("a.window") == col("b.window"))
+        & (col("a.group") != col("b.group"))
+        & (((col("a.size") <= col("b.size")) & col("a.early")) | ((col("b.size") <= col("a.size")) & col("b.early")))
+        & (F.least("a.size", "b.size") >= LIKENESS * F.greatest("a.size", "b.size") - 1e-6)
+        # From the first window that they share on, enough must be left in both.
+        & (F.least(col("a.size") - col("a.place"), col("b.size") - col("b.place")) >= LIKENESS / (1 + LIKENESS) * (col("a.size") + col("b.size")) - 1e-6)
+    )
+    return in_order(one.join(other, can_be_alike).select(col("a.node").alias("node"), col("b.node").alias("other")))
+
+
+def linked_groups(texts: DataFrame) -> DataFrame:
+    """The group (its smallest node) of every text (``doc_id``, ``node``, ``text``) that is like another."""
     sketches = stored(texts.select("node", "text").mapInArrow(sketch, "node long, keys array<long>"))
     rows = sketches.groupBy("node").agg(F.first("keys").alias("keys")).select("node", F.explode("keys").alias("key"))
     pivots = [F.min(F.col("node").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in PIVOT_MASKS]
     buckets = rows.groupBy("key").agg(F.count("*").alias("n"), *[p.alias(f"p{i}") for i, p in enumerate(pivots)])
-    buckets = buckets.where("n > 1").select("key", F.array_distinct(F.array(*[f"p{i}" for i in range(len(pivots))])).alias("pivots"))
-    pairs = rows.join(buckets, "key").select("node", F.explode("pivots").alias("other")).where("node != other")
-    pairs = stored(pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct())
+    buckets = buckets.where("n > 1").select("key", "n", F.array_distinct(F.array(*[f"p{i}" for i in range(len(pivots))])).alias("pivots"))
+    met = stored(rows.join(buckets, "key"))
+    pairs = stored(in_order(met.select("node", F.explode("pivots").alias("other")).where("node != other")))
     # Each text is needed once, so only the row with its smallest id is read for its bag.
     wanted = pairs.select("node").union(pairs.select("other")).distinct()
     first = texts.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(wanted, "node").withColumnRenamed("node", "its_node")
     same = (F.col("node") == F.col("its_node")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
     bag = stored(texts.join(first, same, "left_semi").select("node", "text").mapInArrow(bags, "node long, bag binary"))
-    links = (
-        pairs.join(bag, "node")
-        .join(bag.select(F.col("node").alias("other"), F.col("bag").alias("other_bag")), "other")
-        .mapInArrow(alike, "node long, other long")
-    )
-    return links.distinct()  # ids that repeat can bring a text twice
+    links = stored(verified(pairs, bag))
+    groups = groups_of(links)
+    # Texts that met without being compared, in buckets where they are in different groups.
+    others = met.where((F.col("n") > F.size("pivots") + 1) & ~F.array_contains("pivots", F.col("node"))).select("key", "node")
+    others = stored(others.join(groups, "node", "left").select("key", "node", F.coalesce("group", "node").alias("group")))
+    mixed = others.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    left = stored(others.join(mixed, "key", "left_semi").select("node", "group").distinct())
+    if left.isEmpty():
+        return groups
+    rare = stored(shared_windows(bag.join(left, "node")))
+    more = stored(verified(pivot_pairs(rare), bag))
+    if not more.isEmpty():
+        links = links.union(more)
+        groups = groups_of(links)
+        rare = stored(rare.drop("group").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
+    more = stored(verified(pairs_across(rare), bag))
+    return groups if more.isEmpty() else groups_of(links.union(more))
 
 
 def groups_of(links: DataFrame) -> DataFrame:
@@ -206,7 +315,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", text_key(docs).alias("node"), text_of(docs).alias("text"))
     rows = stored(texts.select("doc_id", "node"))
-    groups = groups_of(linked(texts))
+    groups = linked_groups(texts)
     named = rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     ids = named.groupBy("group").agg(F.min("doc_id").alias("group_id"))
     return named.join(ids, "group").select("doc_id", "node", "group", "group_id")

@@ -150,6 +150,17 @@ def test_near_duplicates_share_a_group(spark, odd, none):
     assert near_duplicates.find_groups(none).count() == 0
 
 
+def test_near_duplicates_are_found_beside_a_passage_that_many_texts_hold(spark):
+    numbers = random.Random(3)
+    own = lambda n: " ".join(str(numbers.getrandbits(40)) for _ in range(n))
+    passage = own(104)
+    others = {i: f"{passage} {own(40)}" for i in range(3000)}
+    alike = {5000 + i: f"{passage} {own(8)}" for i in range(4)}
+    docs = spark.createDataFrame(list((others | alike).items()), "doc_id long, text string")
+    found = {r.doc_id: r.group_id for r in near_duplicates.find_groups(docs).collect()}
+    assert found == {i: i for i in others} | {i: 5000 for i in alike}
+
+
 def test_mix_reaches_targets(spark, odd, none):
     rows = [(i, words(i, 5 + i % 90), f"s{i % 4}", 0) for i in range(1200)]
     plan = mixing.plan_mix(spark.createDataFrame(rows, SCHEMA))
