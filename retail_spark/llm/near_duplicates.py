@@ -86,13 +86,15 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     horizon = (np.log(REGISTERS) + 3.0) / counts.sum()
     while True:
         best = np.full(REGISTERS, np.inf)
-        state, time, rate, floor, weight = seeds, np.zeros(len(seeds)), widths * REGISTERS, floors, weights
+        state, waited, rate, floor, weight = seeds, np.zeros(len(seeds)), widths * REGISTERS, floors, weights
         drawn = 1  # first only one point each: most are late already
         step = 0
         while len(state):
             numbers = np.arange(step + 1, step + drawn + 1, dtype=np.uint64) * GOLDEN
             bits = mix(state[:, None] + numbers)
-            times = time[:, None] - np.cumsum(np.log(uniform(bits)), axis=1) / rate[:, None]
+            # Summed one after the other, so that a point's time is the same however many are drawn at once.
+            waits = np.cumsum(np.column_stack([waited, -np.log(uniform(bits))]), axis=1)[:, 1:]
+            times = waits / rate[:, None]
             early = times <= horizon
             # A point lies at some height within its level, and counts only below the window's weight.
             point = mix(bits[early] + np.uint64(1))
@@ -100,7 +102,7 @@ def signature(hashes: np.ndarray) -> np.ndarray:
             inside = height <= np.repeat(weight, early.sum(axis=1))
             np.minimum.at(best, (point[inside] % np.uint64(REGISTERS)).astype(np.int64), times[early][inside])
             on = early[:, -1]
-            state, time, rate, floor, weight = state[on], times[on, -1], rate[on], floor[on], weight[on]
+            state, waited, rate, floor, weight = state[on], waits[on, -1], rate[on], floor[on], weight[on]
             step, drawn = step + drawn, min(POINTS, 2 + int(REGISTERS * horizon))
         if np.isfinite(best).all():
             return best

@@ -137,6 +137,13 @@ def test_signatures_estimate_weighted_likeness():
     assert np.mean(estimates) == pytest.approx(np.mean(truths), abs=0.03)
 
 
+def test_registers_do_not_depend_on_how_many_points_are_drawn_at_once(monkeypatch):
+    text = near_duplicates.windows(" ".join([words(1, 12)] * 3), {})
+    usual = near_duplicates.signature(text)
+    monkeypatch.setattr(near_duplicates, "POINTS", 3)
+    assert (near_duplicates.signature(text) == usual).all()
+
+
 def test_near_duplicates_share_a_group(spark, odd, none):
     base = {i: words(i, 120) for i in range(30)}
     near = {100 + i: f"{t} one more" for i, t in base.items() if i % 2}
