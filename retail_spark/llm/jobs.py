@@ -6,10 +6,12 @@ Every job takes a session and the folder that holds the Parquet tables
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import fingerprints, language_model, mixing, near_duplicates, packing, private_data, quality, search
+from . import fingerprints, language_model, mixing, near_duplicates, packing, private_data, quality, search, token_files, vector_codes
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +75,19 @@ def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(private_data.as_text(F.col("strict")).cast("binary"), 256).alias("base_sha256"),
         private_data.as_text(F.col("spans")).alias("spans"),
     )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of each embedding, how far it is from it, and a digest of the codebooks."""
+    return vector_codes.compress(table(spark, folder, "embeddings"))
+
+
+def token_id_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Writes all documents as files of token ids, and returns what the files hold for each document.
+
+    ``tokenizers`` is the folder of the vocabulary (``TOKENIZER_DIR`` by default).
+    """
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    files = token_files.write_files(table(spark, folder, "documents"), vocabulary, end_id=2)
+    return token_files.read_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
