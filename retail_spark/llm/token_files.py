@@ -41,11 +41,57 @@ from .tables import shared_folder, stored, text_of
 MAGIC = b"IDPLANES"
 BLOCK_IDS = 1 << 16
 READ_IDS = 1 << 22  # ids that a reader hands on at once, unless one document holds more
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 800_000
 LONGEST_KNOWN = 64  # characters of a piece worth remembering
 
 BLANK_BEFORE_SPACE = re.compile(r"\s ")
 SPACE_AFTER_WORD = re.compile(r"(?<=\S) ")
+#: A word of Latin letters, and what follows it if that surely isn't a letter.
+WORD_AND_TAIL = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([\x00-@\[-`{-\x7f].*)?", re.DOTALL)
+
+
+def byte_signs() -> list[str]:
+    """The visible character that stands for each byte in a byte-level vocabulary."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = (chr(256 + i) for i in range(256 - len(visible)))
+    return [chr(b) if b in visible else next(rest) for b in range(256)]
+
+
+class Pieces(dict):
+    """Ids of pieces that follow a space, found when first asked for."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.tails = {None: b""}
+        self.packed = [i.to_bytes(4, "little") for i in range(max(tokenizer.get_vocab().values()) + 1)]
+        signs = byte_signs()
+        self.space = signs[ord(" ")]
+        self.letters = {c: "".join(signs[b] for b in chr(c).encode()) for c in range(0xC0, 0x100)}
+
+    def encode(self, text: str) -> bytes:
+        return b"".join([self.packed[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
+
+    def __missing__(self, piece: str) -> bytes:
+        found = WORD_AND_TAIL.fullmatch(piece)
+        if found:
+            # A word is one unit of the vocabulary's pattern, so only its merges are needed.
+            word, tail = found.groups()
+            if tail not in self.tails:
+                self.tails[tail] = self.encode(tail)
+            signs = self.space + (word if word.isascii() else word.translate(self.letters))
+            ids = b"".join([self.packed[t.id] for t in self.tokenizer.model.tokenize(signs)]) + self.tails[tail]
+        else:
+            ids = self.encode(" " + piece)
+        if len(piece) <= LONGEST_KNOWN:
+            self[piece] = ids
+        return ids
+
+    def forget(self) -> None:
+        """Start anew when too many pieces are known."""
+        if len(self) + len(self.tails) > KNOWN_PIECES:
+            self.clear()
+            self.tails = {None: b""}
 
 
 class Encoder:
@@ -60,40 +106,28 @@ class Encoder:
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[str, bytes] = {}
+        tokenizer = Tokenizer.from_str(vocabulary)
+        self.pieces = Pieces(tokenizer)
         parts = json.loads(vocabulary)
-        splitter = parts.get("pre_tokenizer") or {}
+        splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
         self.by_piece = (
-            splitter.get("type") == "ByteLevel"
+            model["type"] == "BPE"
+            and not any(model.get(x) for x in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"))
+            and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space", True)
             and parts.get("normalizer") is None
-            and not parts["model"].get("dropout")
-            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in parts.get("added_tokens", []))
+            # Tokens that stand for themselves must not reach over a space or into a word.
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or WORD_AND_TAIL.match(t["content"]) or " " in t["content"] for t in parts["added_tokens"])
         )
 
-    def each(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        every = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
-        ends = np.cumsum([0, *map(len, found)]) * 4
-        return [every[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian 32-bit integers."""
         if not self.by_piece:
-            return self.each(texts)
-        pieces = [SPACE_AFTER_WORD.split(t) if BLANK_BEFORE_SPACE.search(t) else t.split(" ") for t in texts]
-        first = self.each([p[0] for p in pieces])
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        new = list(set().union(*(p[1:] for p in pieces)) - self.known.keys())
-        self.known.update(zip(new, self.each([" " + p for p in new]), strict=True))
-        out = [a + b"".join(map(self.known.__getitem__, p[1:])) for a, p in zip(first, pieces, strict=True)]
-        for piece in new:
-            if len(piece) > LONGEST_KNOWN:
-                del self.known[piece]
-        return out
+            return self.pieces.encode(text)
+        self.pieces.forget()
+        first, *rest = SPACE_AFTER_WORD.split(text) if BLANK_BEFORE_SPACE.search(text) else text.split(" ")
+        return self.pieces.encode(first) + b"".join(map(self.pieces.__getitem__, rest))
 
 
 _encoders: dict[int, Encoder] = {}
@@ -260,8 +294,8 @@ def write_files(
         with system.open_output_stream(f"{root}/{name}") as out:
             writer = FileWriter(out, plane_bits, block_ids)
             for batch in chain([head], batches):
-                ids = encoder(vocabulary).encode(batch["text"].to_pylist())
-                writer.add(batch["doc_id"], [x + end for x in ids])
+                encode = encoder(vocabulary).encode
+                writer.add(batch["doc_id"], [encode(text.as_py()) + end for text in batch["text"]])
             writer.finish()
         yield pa.RecordBatch.from_pydict({
             "file": [f"{folder}/{name}"], "first_doc_id": head["doc_id"].slice(0, 1), "n_docs": [writer.n_docs], "n_ids": [writer.n_ids],

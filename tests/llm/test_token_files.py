@@ -36,8 +36,8 @@ def test_pieces_have_the_ids_of_whole_texts(vocabulary):
     encoder = token_files.Encoder(vocabulary)
     assert encoder.by_piece
     want = whole(vocabulary, texts)
-    assert [as_ids(x) for x in encoder.encode(texts)] == want
-    assert [as_ids(x) for x in encoder.encode(texts)] == want  # now with all pieces known
+    assert [as_ids(encoder.encode(x)) for x in texts] == want
+    assert [as_ids(encoder.encode(x)) for x in texts] == want  # now with all pieces known
 
 
 @pytest.mark.parametrize("plane_bits", [1, 8])
