@@ -41,7 +41,7 @@ from .tables import shared_folder, stored, text_of
 MAGIC = b"IDPLANES"
 BLOCK_IDS = 1 << 16
 READ_IDS = 1 << 22  # ids that a reader hands on at once, unless one document holds more
-KNOWN_PIECES = 800_000
+KNOWN_PIECES = 1_200_000
 LONGEST_KNOWN = 64  # characters of a piece worth remembering
 
 BLANK_BEFORE_SPACE = re.compile(r"\s ")
@@ -77,10 +77,13 @@ class Pieces(dict):
         if found:
             # A word is one unit of the vocabulary's pattern, so only its merges are needed.
             word, tail = found.groups()
-            if tail not in self.tails:
-                self.tails[tail] = self.encode(tail)
-            signs = self.space + (word if word.isascii() else word.translate(self.letters))
-            ids = b"".join([self.packed[t.id] for t in self.tokenizer.model.tokenize(signs)]) + self.tails[tail]
+            if tail:
+                if tail not in self.tails:
+                    self.tails[tail] = self.encode(tail)
+                ids = self[word] + self.tails[tail]
+            else:
+                signs = self.space + (word if word.isascii() else word.translate(self.letters))
+                ids = b"".join([self.packed[t.id] for t in self.tokenizer.model.tokenize(signs)])
         else:
             ids = self.encode(" " + piece)
         if len(piece) <= LONGEST_KNOWN:
