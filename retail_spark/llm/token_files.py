@@ -40,8 +40,9 @@ from .tables import shared_folder, stored, text_of
 
 MAGIC = b"IDPLANES"
 BLOCK_IDS = 1 << 16
-READ_IDS = 1 << 22  # ids that a reader hands on at once, unless one document holds more
-KNOWN_PIECES = 1_200_000
+ROWS_AT_ONCE = 256  # documents whose ids wait to be written
+READ_IDS = 1 << 20  # ids that a reader hands on at once, unless one document holds more
+KNOWN_PIECES = 1_000_000
 LONGEST_KNOWN = 64  # characters of a piece worth remembering
 
 BLANK_BEFORE_SPACE = re.compile(r"\s ")
@@ -296,9 +297,11 @@ def write_files(
         name = f"{uuid.uuid4().hex}.ids"
         with system.open_output_stream(f"{root}/{name}") as out:
             writer = FileWriter(out, plane_bits, block_ids)
+            encode = encoder(vocabulary).encode
             for batch in chain([head], batches):
-                encode = encoder(vocabulary).encode
-                writer.add(batch["doc_id"], [encode(text.as_py()) + end for text in batch["text"]])
+                for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                    some = batch.slice(at, ROWS_AT_ONCE)
+                    writer.add(some["doc_id"], [encode(text.as_py()) + end for text in some["text"]])
             writer.finish()
         yield pa.RecordBatch.from_pydict({
             "file": [f"{folder}/{name}"], "first_doc_id": head["doc_id"].slice(0, 1), "n_docs": [writer.n_docs], "n_ids": [writer.n_ids],
