@@ -42,7 +42,7 @@ MAGIC = b"IDPLANES"
 BLOCK_IDS = 1 << 16
 ROWS_AT_ONCE = 256  # documents whose ids wait to be written
 READ_IDS = 1 << 20  # ids that a reader hands on at once, unless one document holds more
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 1_600_000
 LONGEST_KNOWN = 64  # characters of a piece worth remembering
 
 BLANK_BEFORE_SPACE = re.compile(r"\s ")
@@ -65,6 +65,7 @@ class Pieces(dict):
         super().__init__()
         self.tokenizer = tokenizer
         self.tails = {None: b""}
+        self.before: dict[str, bytes] = {}
         self.packed = [i.to_bytes(4, "little") for i in range(max(tokenizer.get_vocab().values()) + 1)]
         signs = byte_signs()
         self.space = signs[ord(" ")]
@@ -74,8 +75,10 @@ class Pieces(dict):
         return b"".join([self.packed[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
     def __missing__(self, piece: str) -> bytes:
-        found = WORD_AND_TAIL.fullmatch(piece)
-        if found:
+        found = None if piece in self.before else WORD_AND_TAIL.fullmatch(piece)
+        if piece in self.before:
+            ids = self.before[piece]
+        elif found:
             # A word is one unit of the vocabulary's pattern, so only its merges are needed.
             word, tail = found.groups()
             if tail:
@@ -92,8 +95,9 @@ class Pieces(dict):
         return ids
 
     def forget(self) -> None:
-        """Start anew when too many pieces are known."""
-        if len(self) + len(self.tails) > KNOWN_PIECES:
+        """Keep only the pieces of late when too many are known."""
+        if len(self) + len(self.tails) > KNOWN_PIECES // 2:
+            self.before = dict(self)
             self.clear()
             self.tails = {None: b""}
 
