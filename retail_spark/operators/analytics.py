@@ -10,6 +10,8 @@ reaches the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -258,20 +260,23 @@ def late_arrivals(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def volume_by_day(files: DataFrame) -> DataFrame:
+    """Files and their rows per feed and UTC arrival day, from one row per file."""
+    return files.groupBy("entity", utc_date(F.col("file_time")).alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows")
+    )
+
+
 def arrival_volume(raw: dict[str, DataFrame]) -> DataFrame:
-    """Delivered files and records per feed and UTC arrival day."""
-    from functools import reduce
+    """Delivered files and records per feed and UTC arrival day.
 
-    parts = [
-        df.groupBy(utc_date(F.col("file_time")).alias("arrival_date"))
-        .agg(
-            F.count_distinct("source_file").alias("files"),
-            F.count(F.lit(1)).alias("rows"),
-        )
-        .select(F.lit(name).alias("entity"), "arrival_date", "files", "rows")
+    A file arrives whole, at the latest ``file_time`` of its rows.
+    """
+    files = [
+        df.groupBy(F.lit(name).alias("entity"), "source_file").agg(F.max("file_time").alias("file_time"), F.count(F.lit(1)).alias("rows"))
         for name, df in raw.items()
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return volume_by_day(reduce(DataFrame.unionByName, files))
 
 
 def approx_distinct_customers_daily(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
