@@ -34,6 +34,12 @@ class PipelineConfig:
         """Tables kept in the session's warehouse folder, which every executor reaches."""
         return cls(source_path, os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "sales"))
 
+    @classmethod
+    def for_single_jobs(cls, spark: SparkSession, source_path: str) -> PipelineConfig:
+        """Names and folders of tables that single jobs write, apart from those that the refresh guards."""
+        store = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "sales-jobs")
+        return cls(source_path, store, bronze_schema="jobs_bronze", silver_schema="jobs_silver", gold_schema="jobs_gold")
+
     def schema_of(self, layer: str) -> str:
         return {"bronze": self.bronze_schema, "silver": self.silver_schema, "gold": self.gold_schema}[layer]
 

@@ -5,8 +5,9 @@ record tables (``raw_customers``, ``raw_products``, ``raw_orders``,
 ``raw_order_lines``, ``delivery_lines`` as Parquet) and returns the job's
 result as a lazy DataFrame.  Every job reads the whole tables.
 
-The jobs named after a silver or gold table also publish it in the session's
-warehouse, silver only when it passes its rules.  Jobs that read one
+The jobs named after a silver or gold table also publish it in schemas of their
+own, silver only when it passes its rules.  They never touch the tables that a
+refresh publishes.  Jobs that read one
 intermediate result several times, such as the four tables of a tie-out, write
 it to the warehouse once.
 """
@@ -56,7 +57,7 @@ def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _published(spark: SparkSession, tables_dir: str, df: DataFrame, dataset: str, gates: list[rules.Rule]) -> DataFrame:
     """Write a silver or gold table and publish it when it passes its gates; returns the written rows."""
-    config = PipelineConfig.in_warehouse(spark, tables_dir)
+    config = PipelineConfig.for_single_jobs(spark, tables_dir)
     return publish.publish_and_read(spark, df, dataset, gates, config, dataset.split("_")[0])
 
 

@@ -52,6 +52,21 @@ def append_entry(spark: SparkSession, journal: str, entry: str) -> None:
     spark.createDataFrame([(number, entry)], "number long, entry string").coalesce(1).write.mode("append").json(journal)
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Rows of a table dealt over ``count`` sorted buckets by a hash of ``column``.
+
+    Tables with equal buckets are joined on the column without a shuffle.
+    """
+
+    column: str
+    count: int
+
+    @property
+    def clause(self) -> str:
+        return f"CLUSTERED BY ({self.column}) SORTED BY ({self.column}) INTO {self.count} BUCKETS"
+
+
 class QualityGateError(RuntimeError):
     """A dataset broke one or more of its rules and was not published."""
 
@@ -80,8 +95,12 @@ def new_version_path(table_root: str) -> str:
     return os.path.join(table_root, f"v-{uuid.uuid4().hex}")
 
 
-def stage(df: DataFrame, dataset: str, table_root: str, rules: list[Rule]) -> StagedVersion:
-    """Write ``df`` as a new, not yet published version and count rule violations."""
+def stage(df: DataFrame, dataset: str, table_root: str, rules: list[Rule], buckets: Buckets | None = None) -> StagedVersion:
+    """Write ``df`` as a new, not yet published version and count rule violations.
+
+    For a bucketed version, ``df`` should be partitioned like its buckets, so
+    that each becomes one file.
+    """
     obs = Observation(f"gate_{dataset}_{time.time_ns()}")
     observed = df.observe(
         obs,
@@ -89,12 +108,23 @@ def stage(df: DataFrame, dataset: str, table_root: str, rules: list[Rule]) -> St
         *[F.count_if(rule.violated()).alias(rule.name) for rule in rules],
     )
     path = new_version_path(table_root)
-    observed.write.mode("errorifexists").parquet(path)
+    if buckets is None:
+        observed.write.mode("errorifexists").parquet(path)
+    else:
+        _write_buckets(observed, path, buckets)
     metrics = obs.get
     violations = {rule.name: int(metrics.get(rule.name, 0) or 0) for rule in rules}
     return StagedVersion(dataset, path, int(metrics.get("_rows", 0) or 0), violations)
 
 
+def _write_buckets(df: DataFrame, path: str, buckets: Buckets) -> None:
+    """Write a bucketed version; Spark does so only through a table, which is dropped again and leaves its files."""
+    name = f"staged_{uuid.uuid4().hex}"
+    writer = df.write.format("parquet").option("path", path)
+    writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column).saveAsTable(name)
+    df.sparkSession.sql(f"DROP TABLE {name}")
+
+
 def published_version(spark: SparkSession, table_root: str) -> str | None:
     """The version folder last published for a dataset, if any."""
     last = latest_entry(spark, os.path.join(table_root, PUBLISHED_MARKER))
@@ -102,15 +132,23 @@ def published_version(spark: SparkSession, table_root: str) -> str | None:
 
 
 def _create(
-    spark: SparkSession, qualified_name: str, location: str, comment: str, layer: str, schema: T.StructType | None = None
+    spark: SparkSession,
+    qualified_name: str,
+    location: str,
+    comment: str,
+    layer: str,
+    schema: T.StructType | None = None,
+    buckets: Buckets | None = None,
 ) -> None:
     """Create a table over a folder; with a schema, over all files in it and the folders below."""
     catalog_schema = qualified_name.rsplit(".", 1)[0]
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {catalog_schema}")
     escaped = comment.replace("'", "\\'")
     columns = "USING parquet"
-    if schema is not None:
-        names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema or [])
+    if buckets is not None:
+        columns = f"({names}) USING parquet {buckets.clause}"
+    elif schema is not None:
         columns = f"({names}) USING parquet OPTIONS (recursiveFileLookup 'true')"
     spark.sql(
         f"CREATE TABLE {qualified_name} {columns} LOCATION '{location}' "
@@ -138,15 +176,31 @@ def declare(
     _create(spark, qualified_name, empty, comment, layer)
 
 
+def _bucket_count(spark: SparkSession, qualified_name: str) -> int | None:
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name}").where("col_name = 'Num Buckets'").first()
+    return int(found["data_type"]) if found else None
+
+
 def register(
-    spark: SparkSession, qualified_name: str, location: str, comment: str, layer: str, schema: T.StructType | None = None
+    spark: SparkSession,
+    qualified_name: str,
+    location: str,
+    comment: str,
+    layer: str,
+    schema: T.StructType | None = None,
+    buckets: Buckets | None = None,
 ) -> None:
-    """Create the catalog table or repoint it to a new published version."""
+    """Create the catalog table or repoint it to a new published version.
+
+    A table whose number of buckets changes is declared anew; its files stay.
+    """
     if spark.catalog.tableExists(qualified_name):
-        spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {qualified_name}")
-    else:
-        _create(spark, qualified_name, location, comment, layer, schema)
+        if _bucket_count(spark, qualified_name) == (buckets.count if buckets else None):
+            spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION '{location}'")
+            spark.sql(f"REFRESH TABLE {qualified_name}")
+            return
+        spark.sql(f"DROP TABLE {qualified_name}")
+    _create(spark, qualified_name, location, comment, layer, schema, buckets)
 
 
 def mark_published(spark: SparkSession, table_root: str, version_path: str) -> None:

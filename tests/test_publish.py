@@ -39,10 +39,10 @@ def test_failed_gate_keeps_previous_version(spark, scratch_dir):
 def test_single_jobs_publish_their_tables(spark, caplog):
     tables = data_dir("sf0.01")
     rows = jobs.daily_sales(spark, tables).count()
-    assert spark.table("spark_catalog.`30_gold`.gold_daily_sales").count() == rows > 0
+    assert spark.table("spark_catalog.jobs_gold.gold_daily_sales").count() == rows > 0
     # These orders break rules: all rows are returned, and the published table stays as it was.
-    before = spark.table("spark_catalog.`20_silver`.silver_orders").count() if spark.catalog.tableExists(
-        "spark_catalog.`20_silver`.silver_orders") else 0
+    before = spark.table("spark_catalog.jobs_silver.silver_orders").count() if spark.catalog.tableExists(
+        "spark_catalog.jobs_silver.silver_orders") else 0
     assert jobs.clean_orders(spark, tables).count() > 0
     assert "silver_orders not published" in caplog.text and "valid_status" in caplog.text
-    assert spark.table("spark_catalog.`20_silver`.silver_orders").count() == before
+    assert spark.table("spark_catalog.jobs_silver.silver_orders").count() == before
