@@ -7,11 +7,10 @@ records the file it came from.
 
 Two ways to bind fields to the declared columns:
 
-* **by header name** (the default): files are read as text lines, each file's
-  first line is its header, and fields are bound to declared columns by name.
-  A reordered header still lands every value in its column; extra columns,
-  short and over-long lines are kept and rescued into ``_rescued_data``.
-  Records must not contain line breaks inside quotes.
+* **by header name** (the default): files are grouped by their header, and each
+  group is read with its own header as schema.  A reordered header still lands
+  every value in its column; extra columns, short and over-long records are kept
+  and rescued into ``_rescued_data``.  Records may hold line breaks inside quotes.
 * **by position**: Spark's CSV reader with the declared schema; lines with
   fewer or more fields than declared are kept and their text rescued, but a
   reordered header is not detected.
@@ -19,11 +18,15 @@ Two ways to bind fields to the declared columns:
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import FIELDS, RESCUED, raw_schema
+from ..schemas import FIELDS, RESCUED, bronze_schema, raw_schema
 from . import delivery
 
 CORRUPT = "_corrupt_record"
@@ -99,45 +102,61 @@ def scan_lines(df: DataFrame) -> DataFrame:
     )
 
 
-def with_positions(lines: DataFrame) -> DataFrame:
-    """Add each line's read position.
+def files_by_header(lines: DataFrame) -> dict[tuple[str, ...], list[str]]:
+    """Files of a text scan, grouped by the column names in their first line.
 
-    Within one split lines are read in file order, so the position from
-    ``monotonically_increasing_id`` taken straight after the scan, before any
-    shuffle, orders them.
+    A scan returns the lines of a split in order, so the first line is the
+    earliest in the split that starts the file.  Empty files have no header and are
+    left out.  Like Spark's own list of the files, the result fits the driver.
     """
-    return lines.withColumn("_pos", F.monotonically_increasing_id())
+    read = lines.where(F.col("_block") == 0).withColumn("_at", F.monotonically_increasing_id())
+    first = read.groupBy("_path").agg(F.min_by("_line", "_at").alias("_line"))
+    header = delivery.split_fields(delivery.strip_cr(F.col("_line"))).alias("header")
+    found = first.select(header, "_path").groupBy("header").agg(F.sort_array(F.collect_list("_path")).alias("paths"))
+    return {tuple(row["header"]): row["paths"] for row in found.collect()}
 
 
-def bind_by_header(
-    lines: DataFrame, entity: str, source_root: str | None = None, headers_bounded: bool = False
-) -> DataFrame:
-    """Bronze rows from text lines, binding fields by each file's header.
+def as_location(path: str) -> str:
+    """A file's address as a path to read, in which no sign stands for others."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(path))
 
-    A file's header is its first line: the earliest position among the lines
-    of the split that starts the file.  ``headers_bounded`` states that the
-    number of files is bounded (one streaming update), which makes the
-    one-row-per-file header table safe to broadcast.
-    """
-    headers = (
-        lines.where(F.col("_block") == 0)
-        .groupBy("_path")
-        .agg(F.min_by("_line", "_pos").alias("_header_line"), F.min("_pos").alias("_header_pos"))
-    )
-    if headers_bounded:
-        headers = F.broadcast(headers)
-    data = lines.join(headers, "_path").where(F.col("_pos") != F.col("_header_pos"))
-    data = data.withColumn("_text", delivery.strip_cr(F.col("_line"))).where(F.col("_text") != "")
-    header = delivery.split_fields(delivery.strip_cr(F.col("_header_line")))
-    return data.select(
-        *delivery.bind_fields(
-            delivery.split_raw(F.col("_text")), header, F.col("_text"), FIELDS[entity], keep_quoted_empty=True
-        ),
-        delivered_name(F.col("_path"), source_root).alias("source_file"),
+
+def read_with_header(
+    spark: SparkSession, header: tuple[str, ...], paths: list[str], entity: str, source_root: str | None = None
+) -> DataFrame:
+    """Bronze rows of files that share a header."""
+    prepare_session(spark)
+    names = [f"_field{i}" for i in range(len(header))]
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*names, CORRUPT]])
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv([as_location(p) for p in paths])
+    sound, text = F.col(CORRUPT).isNull(), delivery.strip_cr(F.col(CORRUPT))
+    place = {name: F.col(field) for name, field in reversed(list(zip(header, names, strict=True)))}
+    extras = [(name, F.col(field)) for name, field in zip(header, names, strict=True) if name not in FIELDS[entity]]
+    rescued = F.lit(None).cast("string")
+    if extras:
+        filled = F.filter(
+            F.array(*[F.struct(F.lit(name).alias("column"), value.alias("value")) for name, value in extras]),
+            lambda e: e["value"].isNotNull() & (e["value"] != ""),
+        )
+        rescued = F.when(F.size(filled) > 0, F.to_json(F.struct(filled.alias("fields"))))
+    # Only records with too few or too many fields are taken apart once more, from their text.
+    literal = F.array(*[F.lit(name) for name in header])
+    bound = delivery.bind_fields(delivery.split_raw(text), literal, text, FIELDS[entity], keep_quoted_empty=True)
+    own = [place.get(name, F.lit(None).cast("string")) for name in FIELDS[entity]] + [rescued]
+    return rows.select(
+        *[F.when(sound, a).otherwise(b).alias(name) for a, b, name in zip(own, bound, [*FIELDS[entity], RESCUED], strict=True)],
+        delivered_name(F.col("_metadata.file_path"), source_root).alias("source_file"),
         F.current_timestamp().alias("ingested_at"),
     )
 
 
+def bind_by_header(lines: DataFrame, entity: str, source_root: str | None = None) -> DataFrame:
+    """Bronze rows of all files in a text scan, with fields bound by each file's header."""
+    spark = lines.sparkSession
+    parts = [read_with_header(spark, header, paths, entity, source_root) for header, paths in files_by_header(lines).items()]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], bronze_schema(entity))
+
+
 def read_csv_batch(
     spark: SparkSession,
     source_dir: str,
@@ -147,8 +166,7 @@ def read_csv_batch(
 ) -> DataFrame:
     """Load every CSV file under ``source_dir`` at once, in bronze shape."""
     if by_header:
-        lines = with_positions(scan_lines(spark.read.options(**TEXT_OPTIONS).text(source_dir)))
-        return bind_by_header(lines, entity, source_root)
+        return bind_by_header(scan_lines(spark.read.options(**TEXT_OPTIONS).text(source_dir)), entity, source_root)
     prepare_session(spark)
     df = spark.read.schema(read_schema(entity)).options(**CSV_OPTIONS).csv(source_dir)
     return to_bronze(df, entity, source_root)

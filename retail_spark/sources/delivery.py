@@ -37,8 +37,8 @@ def strip_cr(line: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     return F.when(
-        field.rlike('^".*"$'),
-        F.regexp_replace(F.regexp_extract(field, '^"(.*)"$', 1), '""', '"'),
+        field.rlike('(?s)^".*"$'),
+        F.regexp_replace(F.regexp_extract(field, '(?s)^"(.*)"$', 1), '""', '"'),
     ).otherwise(field)
 
 

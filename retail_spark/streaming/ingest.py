@@ -125,7 +125,7 @@ def start_csv_ingest(
         )
 
         def records(batch: DataFrame) -> DataFrame:
-            return csv_files.bind_by_header(csv_files.with_positions(batch), entity, source_root, headers_bounded=True)
+            return csv_files.bind_by_header(batch, entity, source_root)
 
     else:
         csv_files.prepare_session(spark)

@@ -5,6 +5,7 @@ The delivered files below are made up for the test.
 
 from __future__ import annotations
 
+import json
 import os
 
 from retail_spark.sources import csv_files
@@ -82,3 +83,22 @@ def test_reordered_header_binds_by_name(spark, scratch_dir):
     assert rows["1"]._rescued_data is None
     assert "gift" in rows["2"]._rescued_data
     assert len(rows) == 2
+
+
+def test_line_breaks_inside_quotes_survive(spark, scratch_dir):
+    """Also in short and over-long records, in files with two headers and odd names, loaded as a stream and at once."""
+    folder = os.path.join(scratch_dir, "landing", "order_items", "day [1] 50%")
+    _write(os.path.join(folder, "a b.csv"), 'O1,1,"P\n1",1,"1,50",0\nO2,"x\ny"\nO3,1,"P\r\n""3""",1,2.00,0,"one\ntwo"\n')
+    with open(os.path.join(folder, "c.csv"), "w", encoding="utf-8", newline="") as handle:
+        handle.write('note,order_id,product_id\r\n"a\nb",O4,P4\r\n,O5,"P\n5"\r\n')
+    open(os.path.join(folder, "empty.csv"), "w", encoding="utf-8").close()
+    _load(spark, scratch_dir)
+    batch = csv_files.read_csv_batch(spark, os.path.join(scratch_dir, "landing", "order_items"), "order_items", scratch_dir).collect()
+    streamed = _rows(spark, scratch_dir)
+    assert len(batch) == len(streamed) == 5
+    for rows in ({r.order_id: r for r in found} for found in (batch, streamed)):
+        assert rows["O1"].product_id == "P\n1" and rows["O1"].unit_price == "1,50" and rows["O1"]._rescued_data is None
+        assert rows["O2"].line_number == "x\ny" and json.loads(rows["O2"]._rescued_data)["line"] == 'O2,"x\ny"'
+        assert rows["O3"].product_id == 'P\r\n"3"' and json.loads(rows["O3"]._rescued_data)["fields"] == [{"column": "_c7", "value": "one\ntwo"}]
+        assert rows["O4"].quantity is None and json.loads(rows["O4"]._rescued_data) == {"fields": [{"column": "note", "value": "a\nb"}]}
+        assert rows["O5"].product_id == "P\n5" and rows["O5"]._rescued_data is None
