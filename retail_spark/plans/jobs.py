@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .. import session
 from ..config import PipelineConfig
 from ..functions import rules
-from ..operators import analytics, clean, customers, forecast, integrity, lineage, marts, quality, reconcile
+from ..operators import analytics, clean, customers, forecast, integrity, lineage, marts, periods, quality, reconcile, suggestions
 from ..sources import delivery, synth
 from ..schemas import CHECKS, RESCUED
 from ..sources.raw_tables import bronze_shape, read_delivery_lines, read_raw, table_path
@@ -269,6 +269,50 @@ def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_rfm_scores(c["order_items"], c["orders"], c["customers"])
 
 
+def historical_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed sales with the customer record that held on the day of the order, so that a move leaves past figures alone."""
+    history = session.materialize(customers.customer_history(_customer_records(spark, tables_dir)))
+    c = _cleaned(spark, tables_dir)
+    return marts.historical_sales_lines(c["order_items"], c["orders"], c["products"], history)
+
+
+def orphan_key_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Existing keys one typing error away from each reference without a match, so that data owners can mend it."""
+    c = _cleaned(spark, tables_dir)
+    return suggestions.orphan_key_suggestions(c["customers"], c["products"], c["orders"], c["order_items"])
+
+
+# --- periods ---------------------------------------------------------------
+
+
+def active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each day, how many customers bought in the last day, week, four weeks and quarter, and how many were won and lost."""
+    return periods.active_customers(_facts(spark, tables_dir))
+
+
+def orders_by_product_and_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct orders per product, month and both, added up from stored daily sets of orders."""
+    facts = session.materialize(_facts(spark, tables_dir))
+    return periods.orders_by_product_and_month(_published(spark, tables_dir, periods.order_sets(facts), "gold_order_sets", []))
+
+
+def period_estimates(spark: SparkSession, tables_dir: str, spans: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Estimated buyers and order values for any periods, from a small daily summary that is published first.
+
+    ``spans`` lists first and last days; by default all runs of whole months from January 2025 to June 2026.
+    """
+    facts = session.materialize(_facts(spark, tables_dir))
+    daily = periods.daily_estimates(facts, analytics.order_net_totals(facts))
+    daily = _published(spark, tables_dir, daily, "gold_daily_estimates", [])
+    if spans is None:
+        months = spark.range(18).select(F.add_months(F.lit("2025-01-01").cast("date"), F.col("id").cast("int")).alias("first_day"))
+        later = F.sequence("first_day", F.lit("2026-06-01").cast("date"), F.expr("INTERVAL 1 MONTH"))
+        wanted = months.select("first_day", F.explode(later).alias("month")).select("first_day", F.last_day("month").alias("last_day"))
+    else:
+        wanted = spark.createDataFrame(spans, "first_day string, last_day string").select(*[F.col(c).cast("date") for c in ("first_day", "last_day")])
+    return periods.period_estimates(daily, wanted)
+
+
 # --- analytics -----------------------------------------------------------
 
 
@@ -963,3 +1007,68 @@ FROM sales_lines a JOIN sales_lines b ON a.order_id = b.order_id AND a.product_i
 JOIN n x ON x.product_id = a.product_id JOIN n y ON y.product_id = b.product_id
 GROUP BY a.product_id, b.product_id
 """
+
+HISTORICAL_SALES_LINES_SQL = (
+    _CLEANED_CTES + ", history AS (" + CUSTOMER_HISTORY_SQL + """)
+, dated AS (
+  SELECT o.*, h.customer_name, h.country_code, h.city, h.valid_from,
+         (SELECT country_code FROM history c WHERE c.customer_id = h.customer_id AND c.is_current) AS current_country_code
+  FROM orders o JOIN history h USING (customer_id)
+  WHERE order_status = 'COMPLETED'
+  QUALIFY row_number() OVER (PARTITION BY o ORDER BY coalesce(valid_from <= order_timestamp, false) DESC,
+    CASE WHEN valid_from <= order_timestamp THEN -epoch_us(valid_from) ELSE epoch_us(valid_from) END) = 1
+)
+SELECT d.order_id, line_number, CAST(order_timestamp AS DATE) AS order_date, customer_id, customer_name, country_code, city, valid_from,
+       current_country_code, product_id, p.category, sales_channel, d.currency, quantity, net_sales_amount
+FROM dated d JOIN (
+  SELECT *, CAST(CAST(sign(exact) * ((abs(exact) + 5000) // 10000) AS DECIMAL(20,0)) / 100 AS DECIMAL(18,2)) AS net_sales_amount
+  FROM (SELECT *, CAST(quantity AS HUGEINT) * CAST(unit_price * 100 AS HUGEINT) * (10000 - CAST(discount_pct * 100 AS HUGEINT)) AS exact FROM order_lines)
+) i USING (order_id) JOIN products p USING (product_id)
+"""
+)
+
+ORPHAN_KEY_SUGGESTIONS_SQL = (
+    _CLEANED_CTES + """
+, orphans AS (
+  SELECT 'orders_without_customers' AS check_name, customer_id AS id, count(*) AS n FROM orders WHERE customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL) GROUP BY ALL
+  UNION ALL
+  SELECT 'lines_without_orders', order_id, count(*) FROM order_lines WHERE order_id NOT IN (SELECT order_id FROM orders WHERE order_id IS NOT NULL) GROUP BY ALL
+  UNION ALL
+  SELECT 'lines_without_products', product_id, count(*) FROM order_lines WHERE product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL) GROUP BY ALL
+), known AS (
+  SELECT DISTINCT 'orders_without_customers' AS check_name, customer_id AS id FROM customers
+  UNION ALL SELECT DISTINCT 'lines_without_orders', order_id FROM orders
+  UNION ALL SELECT DISTINCT 'lines_without_products', product_id FROM products
+)
+SELECT check_name, o.id AS orphan_id, k.id AS candidate_id, n AS orphan_rows, count(*) OVER (PARTITION BY check_name, o.id) AS candidates
+FROM orphans o JOIN known k USING (check_name)
+WHERE o.id <> '' AND k.id <> '' AND abs(length(o.id) - length(k.id)) <= 1 AND damerau_levenshtein(o.id, k.id) = 1
+"""
+)
+
+ACTIVE_CUSTOMERS_SQL = (
+    _FACT_CTES + """
+, bought AS (SELECT DISTINCT customer_id, order_date AS day FROM sales_lines WHERE order_date IS NOT NULL)
+, firsts AS (SELECT customer_id, min(day) AS first_day FROM bought GROUP BY ALL)
+SELECT d.day AS activity_date,
+       count(DISTINCT customer_id) FILTER (WHERE b.day = d.day) AS active_1,
+       count(DISTINCT customer_id) FILTER (WHERE b.day > d.day - 7) AS active_7,
+       count(DISTINCT customer_id) FILTER (WHERE b.day > d.day - 28) AS active_28,
+       count(DISTINCT customer_id) AS active_91,
+       count(DISTINCT customer_id) FILTER (WHERE b.day > d.day - 28 AND first_day > d.day - 28) AS new_28,
+       count(DISTINCT customer_id) FILTER (WHERE b.day BETWEEN d.day - 55 AND d.day - 28)
+         - count(DISTINCT customer_id) FILTER (WHERE b.day BETWEEN d.day - 55 AND d.day - 28 AND EXISTS (
+             SELECT 1 FROM bought r WHERE r.customer_id = b.customer_id AND r.day > d.day - 28 AND r.day <= d.day)) AS lost_28
+FROM (SELECT DISTINCT day FROM bought) d JOIN bought b ON b.day <= d.day AND b.day > d.day - 91 JOIN firsts USING (customer_id)
+GROUP BY ALL
+"""
+)
+
+ORDERS_BY_PRODUCT_AND_MONTH_SQL = (
+    _FACT_CTES + """
+, dated AS (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM sales_lines)
+SELECT 'product and month' AS level, product_id, month, currency, count(DISTINCT order_id) AS order_count FROM dated GROUP BY ALL
+UNION ALL SELECT 'product', product_id, NULL, currency, count(DISTINCT order_id) FROM dated GROUP BY ALL
+UNION ALL SELECT 'month', NULL, month, currency, count(DISTINCT order_id) FROM dated GROUP BY ALL
+"""
+)

@@ -77,6 +77,8 @@ COMMENTS = {
     "silver_order_items": "Order lines after cleaning, with typed quantities, prices and discounts",
     "silver_integrity_checks": "Violation count of each cross-table check on the cleaned data",
     "silver_quarantine": "Cleaned records set aside by the quarantine refresh, with the reasons",
+    "gold_daily_estimates": "Sketches of buyers and order values for each day, to estimate any period",
+    "gold_order_sets": "Orders of each day, product and currency as bitmaps that add up to exact counts",
     "gold_sales_lines": "Sales fact: lines of completed orders with customer, product and net amount",
     "gold_daily_sales": "Orders, units and revenue for each day, channel and currency",
     "gold_product_sales": "Orders, units and revenue for each product and currency",
