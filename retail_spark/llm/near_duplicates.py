@@ -10,9 +10,9 @@ windows of a long text is the very first.
 
 Equal texts are joined first, so a text with many copies is compared once.
 Texts that agree on a whole band of registers meet in a bucket, the bags decide
-exactly, and linked texts form groups.  Each text is first compared with a few
-pivots of its buckets, which joins large groups of copies with little work.
-Where a bucket still holds texts of different groups, these texts are compared
+exactly, and linked texts form groups.  In a few rounds each text is compared with
+a few pivots of its buckets, which joins large groups of copies with little
+work.  Where a bucket still holds texts of different groups, these texts are compared
 with all that share one of their rarest windows.  Two texts that are alike
 always share one, so a passage that many texts hold hides no link.
 """
@@ -34,8 +34,8 @@ WINDOW_WORDS = 5
 LIKENESS = 0.8
 BANDS, BAND_ROWS = 25, 5
 REGISTERS = BANDS * BAND_ROWS
-#: Masks that order a bucket's texts in different ways; the first in each order is a pivot.
-PIVOT_MASKS = (0, -1, 0x5555555555555555, 0x3333333333333333)
+ROUNDS = 3  # how often each text is compared with pivots
+BAND_PIVOTS, WINDOW_PIVOTS = 4, 16  # and with how many each time
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 POINTS = 64  # points of a process that are drawn at once, at most
 SLOTS = 1 << 20  # counters that tell rare windows from frequent ones
@@ -219,14 +219,49 @@ def shared_windows(bag: DataFrame) -> DataFrame:
     return bag.mapInArrow(rarest_windows(counts), "node long, group long, window long, size long, place long, early boolean")
 
 
-def pivot_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs of each text with the pivots of its windows that are in other groups."""
-    # Texts that share many windows meet other pivots at each.
-    pivots = [F.min(F.struct(F.xxhash64("node", "window", F.lit(m)), "node", "group")) for m in PIVOT_MASKS]
-    chosen = rows.groupBy("window").agg(F.min("group").alias("low"), F.max("group").alias("high"), *[p.alias(f"p{i}") for i, p in enumerate(pivots)])
-    chosen = chosen.where("low < high").select("window", F.array(*[F.struct(f"p{i}.node", f"p{i}.group") for i in range(len(pivots))]).alias("pivots"))
-    apart = F.filter("pivots", lambda p: p["group"] != F.col("group"))
-    return in_order(rows.join(chosen, "window").select("node", F.explode(apart).alias("pivot")).select("node", F.col("pivot.node").alias("other")))
+def with_groups(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Adds each node's group so far, the node itself where it has none."""
+    rows = rows.drop("group")
+    if groups is None:
+        return rows.withColumn("group", F.col("node"))
+    return rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+
+def few_pivots_each(rows: DataFrame, number: int, pivots: int, tried: DataFrame | None) -> DataFrame:
+    """A few new pairs for each text, with the pivots of the smallest places that it shares with other groups.
+
+    Texts that are much alike share small places, others only those of common passages.
+    Each round (``number``) draws other pivots.
+    """
+    pivot = F.min(F.struct(F.xxhash64("node", "place_key", F.lit(number)).alias("order"), "node", "group")).alias("pivot")
+    places = rows.groupBy("place_key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"), pivot)
+    met = rows.join(places.where("low < high").select("place_key", "n", "pivot"), "place_key").where(F.col("group") != F.col("pivot.group"))
+    met = met.select(F.col("node").alias("text"), "n", "pivot.order", F.least("node", "pivot.node").alias("node"), F.greatest("node", "pivot.node").alias("other"))
+    if tried is not None:
+        met = met.join(tried, ["node", "other"], "left_anti")
+    # A text has few places: one for each band, or for each of its rarest windows.
+    ranked = met.groupBy("text", "node", "other").agg(F.min(F.struct("n", "order")).alias("rank"))
+    best = ranked.groupBy("text").agg(F.slice(F.array_sort(F.collect_list(F.struct("rank", "node", "other"))), 1, pivots).alias("best"))
+    return best.select(F.inline("best")).select("node", "other").distinct()
+
+
+def link_in_rounds(
+    rows: DataFrame, bag: DataFrame, pivots: int, links: DataFrame | None = None, groups: DataFrame | None = None
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """Compare each text with a few pivots at a time, and join groups before the next round.
+
+    ``rows`` holds the places where texts can meet (``node``, ``place_key``).  A large
+    group of copies is joined after a few rounds, and takes no part in the next.
+    """
+    tried = None
+    for number in range(ROUNDS):
+        pairs = stored(few_pivots_each(with_groups(rows, groups), number, pivots, tried))
+        tried = pairs if tried is None else tried.union(pairs)
+        more = stored(verified(pairs, bag))
+        if not more.isEmpty():
+            links = more if links is None else links.union(more)
+            groups = groups_of(links)
+    return links, groups
 
 
 def pairs_across(rows: DataFrame) -> DataFrame:
@@ -251,34 +286,26 @@ def pairs_across(rows: DataFrame) -> DataFrame:
 def linked_groups(texts: DataFrame) -> DataFrame:
     """The group (its smallest node) of every text (``doc_id``, ``node``, ``text``) that is like another."""
     sketches = stored(texts.select("node", "text").mapInArrow(sketch, "node long, keys array<long>"))
-    rows = sketches.groupBy("node").agg(F.first("keys").alias("keys")).select("node", F.explode("keys").alias("key"))
-    pivots = [F.min(F.col("node").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in PIVOT_MASKS]
-    buckets = rows.groupBy("key").agg(F.count("*").alias("n"), *[p.alias(f"p{i}") for i, p in enumerate(pivots)])
-    buckets = buckets.where("n > 1").select("key", "n", F.array_distinct(F.array(*[f"p{i}" for i in range(len(pivots))])).alias("pivots"))
-    met = stored(rows.join(buckets, "key"))
-    pairs = stored(in_order(met.select("node", F.explode("pivots").alias("other")).where("node != other")))
+    rows = sketches.groupBy("node").agg(F.first("keys").alias("keys")).select("node", F.explode("keys").alias("place_key"))
+    shared = rows.groupBy("place_key").agg(F.count("*").alias("n")).where("n > 1")
+    met = stored(rows.join(shared, "place_key", "left_semi"))
     # Each text is needed once, so only the row with its smallest id is read for its bag.
-    wanted = pairs.select("node").union(pairs.select("other")).distinct()
+    wanted = met.select("node").distinct()
     first = texts.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(wanted, "node").withColumnRenamed("node", "its_node")
     same = (F.col("node") == F.col("its_node")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
     bag = stored(texts.join(first, same, "left_semi").select("node", "text").mapInArrow(bags, "node long, bag binary"))
-    links = stored(verified(pairs, bag))
-    groups = groups_of(links)
-    # Texts that met without being compared, in buckets where they are in different groups.
-    others = met.where((F.col("n") > F.size("pivots") + 1) & ~F.array_contains("pivots", F.col("node"))).select("key", "node")
-    others = stored(others.join(groups, "node", "left").select("key", "node", F.coalesce("group", "node").alias("group")))
-    mixed = others.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    left = stored(others.join(mixed, "key", "left_semi").select("node", "group").distinct())
-    if left.isEmpty():
-        return groups
-    rare = stored(shared_windows(bag.join(left, "node")))
-    more = stored(verified(pivot_pairs(rare), bag))
-    if not more.isEmpty():
-        links = links.union(more)
-        groups = groups_of(links)
-        rare = stored(rare.drop("group").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
-    more = stored(verified(pairs_across(rare), bag))
-    return groups if more.isEmpty() else groups_of(links.union(more))
+    links, groups = link_in_rounds(met, bag, BAND_PIVOTS)
+    # Texts whose buckets still hold other groups.
+    others = stored(with_groups(met, groups))
+    mixed = others.groupBy("place_key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    left = stored(others.join(mixed, "place_key", "left_semi").select("node", "group").distinct())
+    if not left.isEmpty():
+        rare = stored(shared_windows(bag.join(left, "node")))
+        links, groups = link_in_rounds(rare.select("node", F.col("window").alias("place_key")), bag, WINDOW_PIVOTS, links, groups)
+        more = stored(verified(pairs_across(with_groups(rare, groups)), bag))
+        if not more.isEmpty():
+            groups = groups_of(more if links is None else links.union(more))
+    return groups if groups is not None else groups_of(bag.select("node", F.col("node").alias("other")).where("false"))
 
 
 def groups_of(links: DataFrame) -> DataFrame:
