@@ -46,6 +46,7 @@ KNOWN_PIECES = 1_600_000
 LONGEST_KNOWN = 64  # characters of a piece worth remembering
 
 BLANK_BEFORE_SPACE = re.compile(r"\s ")
+ASCII_BLANKS_BEFORE_SPACE = [b + " " for b in " \n\t\r\x0b\x0c\x1c\x1d\x1e\x1f"]
 SPACE_AFTER_WORD = re.compile(r"(?<=\S) ")
 #: A word of Latin letters, and what follows it if that surely isn't a letter.
 WORD_AND_TAIL = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([\x00-@\[-`{-\x7f].*)?", re.DOTALL)
@@ -102,6 +103,12 @@ class Pieces(dict):
             self.tails = {None: b""}
 
 
+def has_blank_before_space(text: str) -> bool:
+    if text.isascii():  # plain searches are faster than the pattern
+        return any(blanks in text for blanks in ASCII_BLANKS_BEFORE_SPACE)
+    return BLANK_BEFORE_SPACE.search(text) is not None
+
+
 class Encoder:
     """Turns texts into ids, and remembers the ids of pieces between spaces.
 
@@ -134,7 +141,7 @@ class Encoder:
         if not self.by_piece:
             return self.pieces.encode(text)
         self.pieces.forget()
-        first, *rest = SPACE_AFTER_WORD.split(text) if BLANK_BEFORE_SPACE.search(text) else text.split(" ")
+        first, *rest = SPACE_AFTER_WORD.split(text) if has_blank_before_space(text) else text.split(" ")
         return self.pieces.encode(first) + b"".join(map(self.pieces.__getitem__, rest))
 
 
