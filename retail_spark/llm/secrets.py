@@ -1,7 +1,8 @@
 """Secrets in texts, with a random forest that removes false findings.
 
-A pattern finds everything that could be a key or token; most of it is not:
-file names, versions, commit numbers, identifiers.  The forest looks at a
+Patterns find everything that could be a secret: long runs of signs, values of
+any length after words such as password, and passwords in addresses.  Most of
+it is none: file names, versions, commit numbers, identifiers.  The forest looks at a
 finding's length, how unusual its letter pairs are, how much of it common
 words cover, whether it reads like a path, and the words before it.  It is
 trained on labelled findings.  Common words come from counts over all texts.
@@ -21,18 +22,27 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import text_of
+from .tables import stored, text_of
 
 SIGNS = "A-Za-z0-9_+/=.~-"
-#: Runs of at least 16 signs with a digit; quotes and blanks end them.
-CANDIDATE = re.compile(rf"(?<![{SIGNS}])(?=[A-Za-z_+/=.~-]*[0-9])[{SIGNS}]{{16,}}")
+CANDIDATES = (
+    # Runs of at least 16 signs; quotes and blanks end them.
+    re.compile(rf"(?<![{SIGNS}])([{SIGNS}]{{16,}})"),
+    # Values in quotes, or up to the next blank, that are given to a word for secrets.
+    *(
+        re.compile(rf"(?i)(?:passw(?:or)?d|passphrase|passcode|pwd|secret|token|key|credentials?)[\"']?(?:\s*[:=]+\s*|\s+is\s+){value}")
+        for value in (r'"([^"\n]+)"', r"'([^'\n]+)'", r"([^\s\"'][^\s]*)")
+    ),
+    # Passwords in addresses such as scheme://user:password@host.
+    re.compile(r"://[^\s/:@]*:([^\s/@]+)@"),
+)
 WORD = re.compile(r"[^\W\d_]{3,12}")
 NEAR = 40
 #: Most frequent words that count as common, and labelled findings to train on, at most.
 DICTIONARY_WORDS = 20_000
 SAMPLE_FINDINGS = 20_000
 TREES, DEPTH = 30, 6
-FEATURES = ("length", "digits", "upper", "surprise", "covered", "slashes", "dots", "assigned", "quoted", "before")
+FEATURES = ("length", "digits", "upper", "surprise", "covered", "others", "slashes", "dots", "assigned", "quoted", "before")
 
 
 @dataclass
@@ -62,15 +72,16 @@ class Knowledge:
         return inside / len(low)
 
     def features(self, value: str, before: str, after: str) -> list[float]:
-        size, shown = len(value), value[:1000]
-        steps = [self.pairs.get(a + b, 8.0) for a, b in zip(shown.lower(), shown.lower()[1:], strict=False)]
+        size, low = len(value), value.lower()
+        steps = [self.pairs.get(a + b, 8.0) for a, b in zip(low, low[1:], strict=False)]
         last = last_words(before)
         return [
-            float(min(size, 500)),
+            float(size),
             sum(c.isdigit() for c in value) / size,
             sum(c.isupper() for c in value) / size,
             sum(steps) / max(1, len(steps)),
-            self.covered(shown),
+            self.covered(value),
+            sum(not c.isalnum() for c in value) / size,
             float(value.count("/")),
             float(value.count(".")),
             float(bool(re.search(r"[=:]\s*[\"']?$", before))),
@@ -79,6 +90,16 @@ class Knowledge:
         ]
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Where candidates start and end; one that lies inside another is left out."""
+    found, reached = [], 0
+    for start, end in sorted((m.span(1) for p in CANDIDATES for m in p.finditer(text)), key=lambda s: (s[0], -s[1])):
+        if end > reached:
+            found.append((start, end))
+            reached = end
+    return found
+
+
 def last_words(before: str) -> list[str]:
     return [w.lower() for w in WORD.findall(before)[-2:]]
 
@@ -97,7 +118,14 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> dict[str, int]:
     """The most frequent words over all texts, with their counts."""
     counts = docs.select(text_of(docs).alias("text")).mapInArrow(count_words, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
+    counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n")))
+    # Only words from the level where enough are reached go to the driver, however many partitions there are.
+    level, held, least = F.floor(F.log2("n")), 0, 0
+    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        held, least = held + row.words, row.level
+        if held >= size:
+            break
+    top = counts.where(level >= least).orderBy(F.desc("n"), "word").limit(size)
     return {r.word: r.n for r in top.collect()}
 
 
@@ -108,9 +136,9 @@ def find_candidates(knowledge: Knowledge):
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                for m in CANDIDATE.finditer(text):
-                    near = text[max(0, m.start() - NEAR) : m.start()], text[m.end() : m.end() + NEAR]
-                    rows.append((doc, m.start(), m.end(), m.group(), knowledge.features(m.group(), *near)))
+                for start, end in candidates(text):
+                    near = text[max(0, start - NEAR) : start], text[end : end + NEAR]
+                    rows.append((doc, start, end, text[start:end], knowledge.features(text[start:end], *near)))
             columns = list(zip(*rows, strict=True)) or [()] * 5
             kinds = (pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "start", "end", "value", "signs"])
@@ -118,15 +146,23 @@ def find_candidates(knowledge: Knowledge):
     return run
 
 
-def train(findings: DataFrame, knowledge: Knowledge) -> RandomForestClassificationModel:
+def train(findings: DataFrame, knowledge: Knowledge) -> RandomForestClassificationModel | None:
     """Fit the forest on labelled findings (``before``, ``value``, ``after``, ``is_secret``).
 
-    At most ``SAMPLE_FINDINGS`` are used, picked by a hash.  Also notes in
-    ``knowledge`` how the words before secrets differ from those before others.
+    At most ``SAMPLE_FINDINGS`` different ones are used, picked by a hash.  Also
+    notes in ``knowledge`` how the words before secrets differ from those before
+    others.  Returns None unless there are both secrets and others.
     """
     known = findings.where("is_secret is not null and length(value) > 0")
     picked = known.select(F.coalesce("before", F.lit("")).alias("before"), "value", F.coalesce("after", F.lit("")).alias("after"), F.col("is_secret").cast("double").alias("label"))
-    rows = picked.orderBy(F.xxhash64("value", "before"), "value", "before", "after", "label").limit(SAMPLE_FINDINGS).collect()
+    picked = stored(picked.distinct())
+    # About twice as many as needed pass the hash, so what reaches the driver doesn't grow with the findings.
+    place = F.xxhash64("value", "before", "after")
+    share = 2 * SAMPLE_FINDINGS / max(1, picked.count())
+    near = picked.where(F.pmod(place, F.lit(10**9)) < share * 10**9)
+    rows = near.orderBy(place, "value", "before", "after", "label").limit(SAMPLE_FINDINGS).collect()
+    if len({r.label for r in rows}) < 2:
+        return None
     counts = {1.0: Counter(), 0.0: Counter()}
     for r in rows:
         counts[r.label].update(last_words(r.before))
@@ -144,13 +180,16 @@ def scan(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``start``, ``end`` (characters, end exclusive),
     ``value``, ``probability`` and ``is_secret`` (0.5 or more).  Null and empty
-    texts have no candidates, and repeated rows each report theirs.
-    ``findings`` must hold secrets and others.
+    texts have no candidates, and repeated rows each report theirs.  Unless
+    ``findings`` hold both secrets and others, nothing can be judged, and the
+    last two columns are null.
     """
     knowledge = Knowledge.of(common_words(docs))
     model = train(findings, knowledge)
     rows = docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text"))
     found = rows.mapInArrow(find_candidates(knowledge), "doc_id long, start int, end int, value string, signs array<double>")
+    if model is None:
+        return found.select("doc_id", "start", "end", "value", F.lit(None).cast("double").alias("probability"), F.lit(None).cast("boolean").alias("is_secret"))
     judged = model.transform(found.withColumn("features", array_to_vector("signs")))
     return judged.withColumn("probability", vector_to_array("probability")[1]).select(
         "doc_id", "start", "end", "value", "probability", (F.col("probability") >= 0.5).alias("is_secret")
