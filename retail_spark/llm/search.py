@@ -1,12 +1,14 @@
 """Exact top-k search by BM25 over sharded inverted indexes with block-max pruning.
 
-Documents are dealt into shards; a shard's task builds an inverted index in
-memory and then streams the queries through it.  Scores use word frequencies
-of the whole corpus, so a shard's best hits can be merged as they are.  For
-every word the index knows its largest contribution in each block of
-documents.  The sum of these bounds a block's best score, as in block-max
-WAND: blocks are scored from the most promising on, and those that can't
-reach the k-th best score so far are skipped.  No hit is lost.
+Every text is turned once into numbers: its distinct words and how often each
+occurs.  Documents are dealt into shards of a bounded number of such pairs; a
+shard's task builds an inverted index in memory and then streams the queries
+through it.  Scores use word frequencies of the whole corpus, so a shard's best
+hits can be merged as they are.  For every word the index knows its largest
+contribution in each block of documents.  The sum of these bounds a block's
+best score, as in block-max WAND: blocks are scored from the most promising
+on, and those that can't reach the k-th best score so far are skipped.  No hit
+is lost.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,50 +28,50 @@ from pyspark.sql import functions as F
 from .tables import bucket_count, stored, text_of
 
 TOP = 10
-SHARD_DOCS = 16_384
+#: Distinct words, summed over its documents, that one shard holds on average.
+SHARD_POSTINGS = 4_000_000
 BLOCK_DOCS = 64
 FIRST_BLOCKS = 8
+#: Distinct words that a task passes on at once.
+SLICE = 250_000
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 TERM = re.compile(r"\w+")
-ROWS = "shard int, is_query boolean, id long, text string, terms array<long>, weights array<double>"
+BAG = "id long, length long, main long, terms array<long>, times array<int>"
 
 
 def terms_of(text: str | None) -> Counter:
     return Counter(TERM.findall((text or "").lower()))
 
 
+@lru_cache(maxsize=200_000)
 def code(term: str) -> int:
     """A signed 64-bit number for a word."""
     value = xxhash.xxh3_64_intdigest(term.encode("utf-8", "surrogatepass"))
     return value - (1 << 64) if value >> 63 else value
 
 
-def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts each word is; term 0 counts all texts, term 1 all words."""
-    found: Counter = Counter()
+def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's number of words, most frequent word, distinct words, and how often they occur."""
     for batch in batches:
-        for text in batch["text"].to_pylist():
-            terms = terms_of(text)
-            found.update(terms.keys())
-            found[0] += 1
-            found[1] += terms.total()
-        if len(found) > 500_000:
-            yield counted(found)
-            found = Counter()
-    if found:
-        yield counted(found)
-
-
-def counted(found: Counter) -> pa.RecordBatch:
-    terms = [t if isinstance(t, int) else code(t) for t in found]
-    return pa.RecordBatch.from_pydict({"term": pa.array(terms, pa.int64()), "n": pa.array(found.values(), pa.int64())})
-
-
-def query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [(i, code(t), n) for i, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True) for t, n in terms_of(text).items()]
-        columns = list(zip(*rows, strict=True)) or [(), (), ()]
-        yield pa.RecordBatch.from_pydict({n: pa.array(c, pa.int64()) for n, c in zip(("id", "term", "times"), columns, strict=True)})
+        rows, held = [], 0
+        for doc, text in zip(batch["id"], batch["text"], strict=True):
+            found = terms_of(text.as_py())
+            terms = np.fromiter(map(code, found), np.int64, len(found))
+            times = np.fromiter(found.values(), np.int32, len(found))
+            rows.append((doc.as_py(), found.total(), int(terms[times.argmax()]) if len(terms) else 0, terms, times))
+            held += len(terms)
+            if held > SLICE:
+                yield bagged(rows)
+                rows, held = [], 0
+        if rows:
+            yield bagged(rows)
+
+
+def bagged(rows: list[tuple]) -> pa.RecordBatch:
+    ids, lengths, mains, terms, times = zip(*rows, strict=True)
+    ends = pa.array(np.cumsum([0, *map(len, terms)]), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(c))) for c in (terms, times)]
+    return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in (ids, lengths, mains)), *lists], ["id", "length", "main", "terms", "times"])
 
 
 def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -77,32 +81,42 @@ def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class Index:
-    """Inverted index of one shard, with each word's largest contribution per block of documents."""
+    """Inverted index of one shard, with each word's largest contribution per block of documents.
 
-    def __init__(self, ids: list[int], texts: list[str | None], mean_length: float):
-        bags = [terms_of(t) for t in texts]
-        codes = {t: code(t) for bag in bags for t in bag}
+    Empties ``parts``, the documents' words, once it has read them.
+    """
+
+    def __init__(self, parts: list[pa.RecordBatch], mean_length: float):
+        column = lambda name: np.concatenate([p[name].to_numpy(zero_copy_only=False) for p in parts] or [np.empty(0, np.int64)])
+        values = lambda name: np.concatenate([p[name].flatten().to_numpy() for p in parts] or [np.empty(0, np.int64)])
+        sizes = np.concatenate([p["terms"].value_lengths().to_numpy() for p in parts] or [np.empty(0, np.int64)])
         # Texts with the same most frequent word share blocks, which makes the blocks' bounds tighter.
-        order = sorted(range(len(ids)), key=lambda i: (max(bags[i], key=lambda t: (bags[i][t], t), default=""), len(bags[i]), i))
-        self.ids = np.array([ids[i] for i in order], np.int64)
-        sizes = [len(bags[i]) for i in order]
-        term = np.fromiter((codes[t] for i in order for t in bags[i]), np.int64, sum(sizes))
-        times = np.fromiter((n for i in order for n in bags[i].values()), np.float64, len(term))
-        length = np.repeat([bags[i].total() for i in order], sizes)
-        doc = np.repeat(np.arange(len(order)), sizes)
-        by_term = np.argsort(term, kind="stable")
-        term, self.doc = term[by_term], doc[by_term]
-        gain = times * (SATURATION + 1) / (times + SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * length / mean_length))
-        self.gain = gain[by_term]
+        order = np.lexsort((column("id"), sizes, column("main")))
+        self.ids = column("id")[order]
+        damp = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * column("length")[order] / mean_length)
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order), dtype=np.int32)
+        # Arrays over all postings take most of the memory, so each is replaced as soon as possible.
+        term, times, doc = values("terms"), values("times"), np.repeat(place, sizes)
+        parts.clear()
+        by_term = np.lexsort((doc, term))
+        term, times, self.doc = term[by_term], times[by_term], doc[by_term]
+        del by_term, doc
+        self.gain = damp[self.doc]
+        self.gain += times
+        np.divide(times, self.gain, out=self.gain)
+        self.gain *= SATURATION + 1
         block = self.doc // BLOCK_DOCS
         # A segment holds one word's postings in one block.
-        new = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (block[1:] != block[:-1])])[: len(term)])
-        self.segment_ends = np.append(new[1:], len(term))
-        self.segment_starts, self.segment_block = new, block[new]
+        new = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (block[1:] != block[:-1])])[: len(term)]).astype(np.int32)
+        self.segment_starts, self.segment_ends = new, np.append(new[1:], np.int32(len(term)))[: len(new)]
+        self.segment_block = block[new]
         self.bound = np.maximum.reduceat(self.gain, new) if len(new) else np.empty(0)
         self.terms, self.first_segment = np.unique(term[new], return_index=True)
         self.last_segment = np.append(self.first_segment[1:], len(new))
         self.blocks = -(-len(order) // BLOCK_DOCS)
+        #: Blocks that searches scored so far; the others were skipped.
+        self.scored = 0
 
     def search(self, terms: np.ndarray, weights: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best documents that share a word with the query, best first."""
@@ -133,6 +147,7 @@ class Index:
             scores += np.bincount(self.doc[postings], gains, len(scores))
             if len(scores) > top:
                 least = np.partition(scores, -top)[-top]
+        self.scored += int(done.sum())
         found = np.flatnonzero(scores > 0 if least <= 0 else scores >= least)
         best = found[np.lexsort((self.ids[found], -scores[found]))][:top]
         return self.ids[best], scores[best]
@@ -142,29 +157,36 @@ def search_shards(mean_length: float, top: int):
     """A function for rows sorted by shard, documents first: index them, then answer the queries."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, ids, texts, index = None, [], [], None
+        shard, parts, index = None, [], None
         for batch in batches:
-            out = ([], [], [])
-            for row in batch.to_pylist():
-                if row["shard"] != shard:
-                    shard, ids, texts, index = row["shard"], [], [], None
-                if not row["is_query"]:
-                    ids.append(row["id"])
-                    texts.append(row["text"])
+            shards, asks = batch["shard"].to_numpy(), batch["weights"].is_valid().to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((shards[1:] != shards[:-1]) | (asks[1:] != asks[:-1])) + 1
+            for start, end in pairwise([0, *cuts.tolist(), len(shards)]):
+                if start == end:
+                    continue
+                part = batch.slice(start, end - start)
+                if shards[start] != shard:
+                    shard, parts, index = shards[start], [], None
+                if not asks[start]:
+                    parts.append(part)
                     continue
                 if index is None:
-                    index, texts = Index(ids, texts, mean_length), []
-                hits, scores = index.search(np.array(row["terms"], np.int64), np.array(row["weights"]), top)
-                out[0].extend([row["id"]] * len(hits))
-                out[1].extend(hits.tolist())
-                out[2].extend(scores.tolist())
-            kinds = (pa.int64(), pa.int64(), pa.float64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds, strict=True)], ["query_id", "doc_id", "score"])
+                    index = Index(parts, mean_length)
+                yield answers(index, part, top)
 
     return run
 
 
-def search(docs: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
+def answers(index: Index, queries: pa.RecordBatch, top: int) -> pa.RecordBatch:
+    terms, weights = (queries[c].flatten().to_numpy() for c in ("terms", "weights"))
+    ends = np.cumsum(queries["terms"].value_lengths().to_numpy())[:-1]
+    found = [index.search(t, w, top) for t, w in zip(np.split(terms, ends), np.split(weights, ends), strict=True)]
+    asked = np.repeat(queries["id"].to_numpy(), [len(hits) for hits, _ in found])
+    columns = [asked, *(np.concatenate(c) for c in zip(*found, strict=True))]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "doc_id", "score"])
+
+
+def search(docs: DataFrame, queries: DataFrame, top: int = TOP, shard_postings: int = SHARD_POSTINGS) -> DataFrame:
     """The ``top`` best documents for every query, by BM25 over whole texts.
 
     Both tables have ``doc_id`` and ``text``; a query is all words of its text,
@@ -173,25 +195,22 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     Documents without a common word are no hits, so null and empty texts have
     none.  Rows without an id are left out, as nothing could refer to them.
     """
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), text_of(docs).alias("text"))
-    asked = queries.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), text_of(queries).alias("text")).distinct()
-    counts = stored(rows.select("text").mapInArrow(document_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")))
-    whole = {r.term: r.n for r in counts.where(F.col("term").isin(0, 1)).collect()}
-    total, words = whole.get(0, 0), whole.get(1, 0)
+    rows_of = lambda df: df.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), text_of(df).alias("text"))
+    indexed = stored(rows_of(docs).mapInArrow(bags, BAG))
+    counts = stored(indexed.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")))
+    total, words, postings = indexed.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0)), F.coalesce(F.sum(F.size("terms")), F.lit(0))).first()
     rarity = F.log(1 + (F.lit(total) - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    weighed = asked.mapInArrow(query_terms, "id long, term long, times long").join(counts, "term")
+    asked = rows_of(queries).distinct().mapInArrow(bags, BAG).select("id", F.explode(F.arrays_zip("terms", "times")).alias("pair"))
+    weighed = asked.select("id", "pair.*").withColumnRenamed("terms", "term").join(counts, "term")
     pairs = F.sort_array(F.collect_list(F.struct("term", (rarity * F.col("times")).alias("weight"))))
     weighed = weighed.groupBy("id").agg(pairs.alias("pairs"))
-    shards = bucket_count(total, SHARD_DOCS)
-    indexed = rows.select(
-        F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("is_query"), "id", "text",
-        F.lit(None).cast("array<long>").alias("terms"), F.lit(None).cast("array<double>").alias("weights"),
-    )
+    shards = bucket_count(postings, shard_postings)
     posed = weighed.select(
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("is_query"), "id", F.lit(None).cast("string").alias("text"),
-        F.col("pairs.term").alias("terms"), F.col("pairs.weight").alias("weights"),
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "id", F.col("pairs.term").alias("terms"), F.col("pairs.weight").alias("weights")
     )
-    dealt = indexed.unionByName(posed).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "is_query")
+    held = indexed.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+    # Documents have no weights, so they come before the queries of their shard.
+    dealt = held.unionByName(posed, allowMissingColumns=True).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", F.col("weights").isNotNull())
     hits = dealt.mapInArrow(search_shards(max(words, 1) / max(total, 1), top), "query_id long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= top).select("query_id", "rank", "doc_id", "score")

@@ -11,6 +11,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,10 +110,32 @@ def test_search_equals_scoring_every_document(spark, odd, none):
         }
         mine = [r.score for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == query]
         assert mine == pytest.approx(sorted(scores.values(), reverse=True)[:5])
+    parted = search.search(docs, docs.where("doc_id % 50 = 0"), top=5, shard_postings=1500).collect()
+    assert [(r.query_id, r["rank"], r.doc_id) for r in sorted(parted)] == [(r.query_id, r["rank"], r.doc_id) for r in sorted(got)]
     assert {r.query_id for r in search.search(odd, odd).collect()} == {1, 4, 5}
     assert search.search(none, none).count() == 0
 
 
+def test_search_skips_blocks_without_losing_hits():
+    texts = [f"{words(i // 64, 12)} topic{i // 64} {words(i, 12)} topic{i // 64} topic{i // 64}" for i in range(64 * 60)]
+    rows = pa.RecordBatch.from_pydict({"id": list(range(len(texts))), "text": texts})
+    parts = list(search.bags(iter([rows])))
+    index = search.Index(parts, 27.0)
+    for query in range(0, len(texts), 500):
+        bag = search.terms_of(texts[query])
+        terms = np.array([search.code(t) for t in bag])
+        weights = np.array([5.0 if t.startswith("topic") else 0.1 for t in bag])
+        before = index.scored
+        hits, scores = index.search(terms, weights, 5)
+        assert index.scored - before < index.blocks / 2
+        expected = []
+        for i, text in enumerate(texts):
+            other = search.terms_of(text)
+            damp = 1.2 * (0.25 + 0.75 * other.total() / 27)
+            expected.append((-sum(w * other[t] * 2.2 / (other[t] + damp) for t, w in zip(bag, weights, strict=True)), i))
+        assert scores == pytest.approx([-s for s, _ in sorted(expected)[:5]])
+
+
 def test_quality_on_held_out_texts(spark, odd):
     clean = [(i, words(i, 60), 1) for i in range(300)]
     junk = [(i, words(i, 60).replace(" ", "$$$ "), 0) for i in range(300, 400)]
@@ -239,6 +262,21 @@ def test_forest_removes_false_findings(spark, odd):
         (1, 13, digest(999), True), (2, 14, "src/taki/lome-archive-77.tar.gz", False),
     }
     assert secrets.scan(odd, findings).count() == 0
+    assert secrets.scan(spark.createDataFrame(docs[:1], "doc_id long, text string"), findings.limit(0)).first().is_secret is None
+
+
+def test_secrets_of_any_length_and_signs_are_candidates(none):
+    """All passwords and keys are made up."""
+    values = lambda text: [text[a:b] for a, b in secrets.candidates(text)]
+    assert values('password = "Tr0ub4dor&3" and Secret: x7! end') == ["Tr0ub4dor&3", "x7!"]
+    assert values("db://jo:p%ss@host/x, {'api_key': 'qwertyuiopasdfgh jk'}") == ["p%ss", "qwertyuiopasdfgh jk"]
+    assert values("an abcdefghijklmnopqrst run, the key is under the mat") == ["abcdefghijklmnopqrst", "under"]
+    assert values("") == [] and values("token = ") == []
+    knowledge = secrets.Knowledge.of({"word": 3})
+    long = knowledge.features("a" * 3000 + "9" * 3000, "", "")
+    assert long[0] == 6000 and long[1] == 0.5
+    empty = none.selectExpr("text before", "text value", "text after", "true is_secret")
+    assert secrets.scan(none, empty).count() == 0
 
 
 def test_pipeline_stages_keep_the_columns_of_documents(spark, odd):
