@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .. import session
 from ..config import PipelineConfig
 from ..functions import rules
-from ..operators import analytics, clean, customers, forecast, integrity, lineage, marts, periods, quality, reconcile, suggestions
+from ..operators import analytics, clean, customers, forecast, integrity, lineage, marts, periods, quality, reconcile, shifts, suggestions
 from ..sources import delivery, synth
 from ..schemas import CHECKS, RESCUED
 from ..sources.raw_tables import bronze_shape, read_delivery_lines, read_raw, table_path
@@ -296,6 +296,12 @@ def orders_by_product_and_month(spark: SparkSession, tables_dir: str) -> DataFra
     return periods.orders_by_product_and_month(_published(spark, tables_dir, periods.order_sets(facts), "gold_order_sets", []))
 
 
+def delivery_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each delivered file's values are from those of all earlier files."""
+    counts = shifts.value_counts({entity: _raw(spark, tables_dir, entity) for entity in shifts.COMPARED}, REPORT_NAME)
+    return shifts.delivery_shifts(session.materialize(counts))
+
+
 def period_estimates(spark: SparkSession, tables_dir: str, spans: list[tuple[str, str]] | None = None) -> DataFrame:
     """Estimated buyers and order values for any periods, from a small daily summary that is published first.
 
