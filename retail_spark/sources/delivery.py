@@ -118,12 +118,13 @@ def bind_fields(
     return bound + [rescued.alias(RESCUED)]
 
 
-def bind_records(lines: DataFrame, entity: str) -> DataFrame:
+def bind_records(lines: DataFrame, entity: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Bronze-shaped records of one entity from raw store delivery lines.
 
     Output: the declared fields as text, ``_rescued_data``, ``source_file``
     and ``file_time``.  Empty lines give no row; every other data line gives
-    one row, short and over-long lines included.
+    one row, short and over-long lines included.  ``extra`` names columns that
+    are declared besides the usual ones.
     """
     mine = lines.where(entity_of(F.col("source_file")) == entity)
     data = mine.where(F.col("line_no") > 1).select(
@@ -131,7 +132,7 @@ def bind_records(lines: DataFrame, entity: str) -> DataFrame:
     ).where(F.col("_line") != "")
     joined = data.join(_headers(mine), "source_file")
     return joined.select(
-        *bind_fields(split_raw(F.col("_line")), F.col("_header"), F.col("_line"), FIELDS[entity]),
+        *bind_fields(split_raw(F.col("_line")), F.col("_header"), F.col("_line"), (*FIELDS[entity], *extra)),
         "source_file",
         "file_time",
     )

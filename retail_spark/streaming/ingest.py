@@ -153,16 +153,17 @@ def _start(stream: DataFrame, writer: BatchWriter, checkpoint_dir: str):
     )
 
 
-def read_bronze(spark: SparkSession, table_dir: str, entity: str) -> DataFrame:
-    """The bronze table as loaded so far (committed batches only)."""
-    cols = list(FIELDS[entity]) + [RESCUED, "source_file", "ingested_at"]
+def read_bronze(spark: SparkSession, table_dir: str, entity: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The bronze table as loaded so far (committed batches only); ``extra`` names further declared columns."""
+    cols = [*FIELDS[entity], *extra] + [RESCUED, "source_file", "ingested_at"]
     try:
         return spark.read.option("recursiveFileLookup", "true").parquet(table_dir).select(*cols)
     except Exception as err:  # nothing loaded yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             from ..schemas import bronze_schema
 
-            return spark.createDataFrame([], bronze_schema(entity))
+            none = spark.createDataFrame([], bronze_schema(entity))
+            return none.withColumns({n: F.lit(None).cast("string") for n in extra}).select(*cols)
         raise
 
 
@@ -173,6 +174,7 @@ def ingest_store_deliveries(
     table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 100,
+    extra: tuple[str, ...] = (),
 ) -> LoadResult:
     """Append store delivery files whose headers drift to a bronze table.
 
@@ -181,6 +183,7 @@ def ingest_store_deliveries(
     files.  Every micro-batch binds fields by header name and rescues what
     does not fit; it is written to its own folder with overwrite,
     so a retried batch replaces its earlier attempt instead of duplicating it.
+    ``extra`` names further declared columns (see :mod:`retail_spark.sources.recovery`).
     """
     stream = (
         spark.readStream.schema(DELIVERY_LINE_SCHEMA)
@@ -189,8 +192,8 @@ def ingest_store_deliveries(
     )
 
     def records(batch: DataFrame) -> DataFrame:
-        return delivery.bind_records(batch, entity).select(
-            *FIELDS[entity], RESCUED, "source_file", F.current_timestamp().alias("ingested_at")
+        return delivery.bind_records(batch, entity, extra).select(
+            *FIELDS[entity], *extra, RESCUED, "source_file", F.current_timestamp().alias("ingested_at")
         )
 
     writer = BatchWriter(table_dir, records)
