@@ -25,17 +25,14 @@ from pyspark.sql import functions as F
 from .tables import stored, text_of
 
 SIGNS = "A-Za-z0-9_+/=.~-"
-CANDIDATES = (
-    # Runs of at least 16 signs; quotes and blanks end them.
-    re.compile(rf"(?<![{SIGNS}])([{SIGNS}]{{16,}})"),
-    # Values in quotes, or up to the next blank, that are given to a word for secrets.
-    *(
-        re.compile(rf"(?i)(?:passw(?:or)?d|passphrase|passcode|pwd|secret|token|key|credentials?)[\"']?(?:\s*[:=]+\s*|\s+is\s+){value}")
-        for value in (r'"([^"\n]+)"', r"'([^'\n]+)'", r"([^\s\"'][^\s]*)")
-    ),
-    # Passwords in addresses such as scheme://user:password@host.
-    re.compile(r"://[^\s/:@]*:([^\s/@]+)@"),
-)
+#: Runs of at least 16 signs; quotes and blanks end them.
+RUN = re.compile(rf"(?<![{SIGNS}])([{SIGNS}]{{16,}})")
+#: Passwords in addresses such as scheme://user:password@host.
+ADDRESS = re.compile(r"://[^\s/:@]*:([^\s/@]+)@")
+#: What gives a value to a name, the names that secrets have, and values in quotes or up to the next blank.
+GIVEN = re.compile(r"[:=]+|(?<=\s)is(?=\s)")
+NAMES = ("password", "passwd", "passphrase", "passcode", "pwd", "secret", "token", "key", "credential", "credentials")
+VALUE = re.compile(r"""\s*(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"']\S*))""")
 WORD = re.compile(r"[^\W\d_]{3,12}")
 NEAR = 40
 #: Most frequent words that count as common, and labelled findings to train on, at most.
@@ -90,10 +87,21 @@ class Knowledge:
         ]
 
 
+def named_values(text: str) -> Iterator[tuple[int, int]]:
+    """Values of any length that follow a name for secrets, with a sign or "is" between them."""
+    reached = 0
+    for m in GIVEN.finditer(text):
+        name = text[max(0, m.start() - NEAR) : m.start()].rstrip().rstrip("\"'").lower()
+        if m.start() >= reached and name.endswith(NAMES) and (value := VALUE.match(text, m.end())):
+            reached = value.end()
+            yield value.span(value.lastindex)
+
+
 def candidates(text: str) -> list[tuple[int, int]]:
     """Where candidates start and end; one that lies inside another is left out."""
+    spans = [m.span(1) for p in (RUN, ADDRESS) for m in p.finditer(text)] + list(named_values(text))
     found, reached = [], 0
-    for start, end in sorted((m.span(1) for p in CANDIDATES for m in p.finditer(text)), key=lambda s: (s[0], -s[1])):
+    for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
         if end > reached:
             found.append((start, end))
             reached = end
