@@ -98,7 +98,9 @@ def delivery_shifts(counts: DataFrame) -> DataFrame:
     totals = ranked.groupBy(*FEATURE, "arrival").agg(F.sum("n").alias("n")).withColumn("earlier_values", before(FEATURE)).drop("n")
 
     point = [*FEATURE, "source_file", "arrival", "file_values", "point", "below"]
-    sums = asked.select(*point, "level", "block").join(known, [*BLOCK, "arrival"]).groupBy(*point).agg(F.sum("earlier").alias("earlier"))
+    # Both sides grow with the deliveries and pack into few bytes, so neither may be sent whole to every task.
+    asked = asked.select(*point, "level", "block").join(known.hint("merge"), [*BLOCK, "arrival"])
+    sums = asked.groupBy(*point).agg(F.sum("earlier").alias("earlier"))
     # Nothing lies below the first value, so point 0 has no block.
     sums = sums.unionByName(points.where("point = 0").withColumn("earlier", F.lit(0).cast("long")))
     apart = F.abs(F.col("below") / F.col("file_values") - F.coalesce("earlier", F.lit(0)) / F.col("earlier_values"))

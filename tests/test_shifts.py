@@ -56,3 +56,14 @@ def test_shifts_of_delivered_tables(spark):
         n, m, distance = expected[r.entity, r.source_file, r.column_name]
         assert r.distance == pytest.approx(distance)
         assert r.shifted == (distance > 1.95 * math.sqrt((n + m) / (n * m)))
+
+
+def test_counts_are_not_sent_whole_to_every_task(spark):
+    """Counts of earlier values grow with the deliveries, so Spark must not broadcast them, however small they seem."""
+    counts = spark.range(3).selectExpr(
+        "'orders' entity", "'code' column_name", "concat('f', id) source_file", "timestamp_seconds(id) arrival",
+        "cast(null as decimal(12,2)) number", "cast(id as string) text", "id + 1 n",
+    )
+    plan = shifts.delivery_shifts(counts)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "level" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
