@@ -102,3 +102,20 @@ def test_line_breaks_inside_quotes_survive(spark, scratch_dir):
         assert rows["O3"].product_id == 'P\r\n"3"' and json.loads(rows["O3"]._rescued_data)["fields"] == [{"column": "_c7", "value": "one\ntwo"}]
         assert rows["O4"].quantity is None and json.loads(rows["O4"]._rescued_data) == {"fields": [{"column": "note", "value": "a\nb"}]}
         assert rows["O5"].product_id == "P\n5" and rows["O5"]._rescued_data is None
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, scratch_dir):
+    """Forty deliveries in folders of their own don't take forty tasks to find."""
+    landing = os.path.join(scratch_dir, "landing", "order_items")
+    for i in range(40):
+        _write(os.path.join(landing, f"d{i}", "a.csv"), f"O{i},1,P1,1,2.00,0\n")
+    context, group = spark.sparkContext, f"listing {scratch_dir}"
+    context.setJobGroup(group, "list deliveries")
+    try:
+        rows = csv_files.read_csv_batch(spark, landing, "order_items", scratch_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 2 * context.defaultParallelism
+    assert rows.count() == 40
