@@ -54,3 +54,19 @@ def test_repartitioning_changes_nothing(spark):
     fa = marts.sales_lines(a["order_items"], a["orders"], a["customers"], a["products"])
     fb = marts.sales_lines(b["order_items"], b["orders"], b["customers"], b["products"])
     assert sorted(fa.collect()) == sorted(fb.collect())
+
+
+def test_sales_need_one_shuffle_of_orders_and_one_of_lines(spark):
+    configure(spark)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    a, b = clean.clean_all(all_bronze(spark)), clean.clean_for_sales(all_bronze(spark))
+    assert all(sorted(a[e].collect(), key=str) == sorted(b[e].collect(), key=str) for e in a)
+    spark.conf.set(limit, "-1")
+    try:
+        joined = b["order_items"].join(b["orders"].select("order_id", "customer_id"), "order_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
