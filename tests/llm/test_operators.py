@@ -116,6 +116,25 @@ def test_search_equals_scoring_every_document(spark, odd, none):
     assert search.search(none, none).count() == 0
 
 
+def test_search_keeps_the_best_hits_of_all_indexes_only():
+    texts = [words(i, 30) for i in range(400)]
+    rows = pa.RecordBatch.from_pydict({"id": list(range(len(texts))), "text": texts})
+    write = search.write_indexes(1)
+    indexes = [row for start in range(0, 400, 50) for row in write(iter([rows.slice(start, 50)]))]
+    asked = [
+        {"id": i, "terms": [search.code(t) for t in search.terms_of(texts[i])], "weights": [1.0] * len(search.terms_of(texts[i]))}
+        for i in (0, 130, 399)
+    ]
+    batches = [pa.RecordBatch.from_pydict({"postings": row["postings"], "queries": [asked]}) for row in indexes]
+    hits = [hit for batch in search.best_hits(30.0, 5)(iter(batches)) for hit in batch.to_pylist()]
+    whole = search.Index(list(search.bags(iter([rows]))), 30.0)
+    assert len(indexes) == 8 and len(hits) == 3 * 5
+    for query in asked:
+        ids, scores = whole.search(np.array(query["terms"]), np.array(query["weights"]), 5)
+        mine = [h for h in hits if h["query_id"] == query["id"]]
+        assert [h["doc_id"] for h in mine] == ids.tolist() and [h["score"] for h in mine] == pytest.approx(scores.tolist())
+
+
 def test_search_skips_blocks_without_losing_hits():
     texts = [f"{words(i // 64, 12)} topic{i // 64} {words(i, 12)} topic{i // 64} topic{i // 64}" for i in range(64 * 60)]
     rows = pa.RecordBatch.from_pydict({"id": list(range(len(texts))), "text": texts})
