@@ -3,8 +3,9 @@
 * **Active customers**: a customer's days are turned into spans in which the
   customer counts, and a running sum over the spans' ends gives every day's number.
 * **Sets of orders**: orders are numbered and each day, product and currency keeps
-  the numbers of its orders as bitmaps.  Unlike counts, sets add up without
-  counting an order twice, to exact numbers for months, products or both.
+  the numbers of its orders as bitmaps of 64 orders each, as most products have few
+  orders a day.  Unlike counts, sets add up without counting an order twice, to
+  exact numbers for months, products or both.
 * **Sketches**: each day keeps a sketch of its buyers and one of its order values,
   of bounded size.  Merged over days, they answer any period with a small error.
 """
@@ -71,15 +72,15 @@ def number_orders(facts: DataFrame) -> DataFrame:
 def order_sets(facts: DataFrame) -> DataFrame:
     """The orders of every day, product and currency as bitmaps: a row for each range of order numbers in use."""
     numbered = facts.select("order_date", "product_id", "currency", "order_id").join(number_orders(facts), "order_id")
-    return numbered.groupBy("order_date", "product_id", "currency", F.bitmap_bucket_number("number").alias("range")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("orders")
+    return numbered.groupBy("order_date", "product_id", "currency", F.shiftright("number", 6).alias("range")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(number % 64 as int))")).alias("orders")
     )
 
 
 def count_orders(sets: DataFrame, **keys: Column) -> DataFrame:
     """Exact number of distinct orders for each combination of the named keys, from :func:`order_sets`."""
-    merged = sets.groupBy(*[value.alias(name) for name, value in keys.items()], "range").agg(F.bitmap_or_agg("orders").alias("orders"))
-    return merged.groupBy(*keys).agg(F.sum(F.bitmap_count("orders")).alias("order_count"))
+    merged = sets.groupBy(*[value.alias(name) for name, value in keys.items()], "range").agg(F.bit_or("orders").alias("orders"))
+    return merged.groupBy(*keys).agg(F.sum(F.bit_count("orders")).alias("order_count"))
 
 
 def orders_by_product_and_month(sets: DataFrame) -> DataFrame:

@@ -56,6 +56,18 @@ def test_order_sets_add_up_without_counting_twice(spark):
     assert sorted(r.number for r in periods.number_orders(facts).collect()) == [1, 2, 3]
 
 
+def test_order_sets_stay_small_and_exact(spark):
+    """Each of 300 orders has two of seven products; a set of few orders is one number, not a large bitmap."""
+    rows = [(f"O{i}", dt.date(2026, 1 + i % 2, 1 + i % 9), f"P{(i + step) % 7}") for i in range(300) for step in (0, 3)]
+    facts = spark.createDataFrame(rows, "order_id string, order_date date, product_id string").withColumn("currency", F.lit("EUR"))
+    sets = materialize(periods.order_sets(facts))
+    assert dict(sets.dtypes)["orders"] == "bigint"
+    counts = {(r.product_id, r.month): r.order_count for r in periods.orders_by_product_and_month(sets).collect()}
+    levels = {(product, day and day.replace(day=1)) for _, date, name in rows for product, day in ((name, date), (name, None), (None, date))}
+    inside = lambda row, key: key[0] in (None, row[2]) and (key[1] is None or key[1].month == row[1].month)
+    assert counts == {key: len({row[0] for row in rows if inside(row, key)}) for key in levels}
+
+
 def test_one_typing_error(spark):
     """Made-up pairs of keys; characters are code points."""
     pairs = {("C12", "C21"): True, ("C12", "C1"): True, ("C1", "C12"): True, ("C12", "C13"): True, ("C12", "C12"): False, ("C123", "C321"): False,
