@@ -180,7 +180,7 @@ def train(findings: DataFrame, knowledge: Knowledge) -> RandomForestClassificati
             knowledge.before[word] = math.log((counts[1.0][word] + 1) / total[1.0]) - math.log((counts[0.0][word] + 1) / total[0.0])
     data = [(r.label, knowledge.features(r.value, r.before[-NEAR:], r.after[:NEAR])) for r in rows]
     frame = findings.sparkSession.createDataFrame(data, "label double, signs array<double>").select("label", array_to_vector("signs").alias("features"))
-    return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=5).fit(frame)
+    return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=5).fit(frame).copy()
 
 
 def scan(docs: DataFrame, findings: DataFrame) -> DataFrame:
